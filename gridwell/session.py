@@ -62,18 +62,30 @@ def ship_package(spark: SparkSession) -> None:
     spark.conf.set(marker, "true")
 
 
+def checkpoint_root(spark: SparkSession) -> str:
+    """The shared folder named by ``spark.checkpoint.dir``.
+
+    On a cluster the setting is required.  A local session (tests, a laptop)
+    without it gets a fresh folder of its own.
+    """
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    named = sc.getConf().get("spark.checkpoint.dir", None)
+    if not named:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
+        named = tempfile.mkdtemp(prefix="gridwell-ckpt-")
+    sc.setCheckpointDir(named)
+    return sc.getCheckpointDir() or named
+
+
 def configure(spark: SparkSession) -> SparkSession:
     """Pin the settings every job relies on, on an existing session."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     ship_package(spark)
-    if not spark.sparkContext.getCheckpointDir():
-        current = spark.conf.get("spark.checkpoint.dir", None)
-        if not current:
-            if not spark.sparkContext.master.startswith("local"):
-                raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
-            current = tempfile.mkdtemp(prefix="gridwell-ckpt-")
-            spark.conf.set("spark.checkpoint.dir", current)
-        spark.sparkContext.setCheckpointDir(current)
+    checkpoint_root(spark)
     return spark
 
 
@@ -86,6 +98,5 @@ def scratch_dir(spark: SparkSession, name: str) -> str:
     configure(spark)
     root = spark.conf.get(_OUTPUT_KEY, None)
     if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-        root = root.rstrip("/") + "/gridwell-tables"
+        root = checkpoint_root(spark).rstrip("/") + "/gridwell-tables"
     return f"{root}/{name}-{uuid.uuid4().hex[:12]}"
