@@ -93,7 +93,9 @@ def recording_offsets(lengths: DataFrame) -> DataFrame:
 
 
 def timeline_ns(offset_s: Column, time_s: Column) -> Column:
-    return (F.lit(TIMELINE_ORIGIN_NS) + F.round((offset_s + time_s) * F.lit(1e9)).cast("long"))
+    """Origin + offset (whole seconds, exact in integers) + time_s rounded to the nanosecond."""
+    return (F.lit(TIMELINE_ORIGIN_NS) + offset_s.cast("long") * F.lit(1_000_000_000)
+            + F.round(time_s * F.lit(1e9)).cast("long"))
 
 
 def label_intervals(offsets: DataFrame) -> DataFrame:
