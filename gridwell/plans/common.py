@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +24,7 @@ class Wearable:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.tables = Tables(spark, folder)
+        self._grids: dict[int, DataFrame] = {}
 
     @cached_property
     def catalog(self) -> DataFrame:
@@ -33,8 +35,17 @@ class Wearable:
         return wb.channel_names(self.catalog)
 
     def grid(self, step_ms: int = FINE_MS) -> DataFrame:
-        t = self.tables
-        return wb.wearable_grid(t.wearable_motion, t.wearable_readings, t.activity_labels, self.catalog, step_ms)
+        """The labelled grid at ``step_ms``, built once per job and kept (memory, spilling to disk).
+
+        A job reads its grid several times (statistics, then the rows they
+        are joined back to); keeping it avoids re-aggregating the raw
+        samples for each read.  Lost blocks are rebuilt from the plan.
+        """
+        if step_ms not in self._grids:
+            t = self.tables
+            g = wb.wearable_grid(t.wearable_motion, t.wearable_readings, t.activity_labels, self.catalog, step_ms)
+            self._grids[step_ms] = g.persist(StorageLevel.MEMORY_AND_DISK)
+        return self._grids[step_ms]
 
     def positioned(self, df: DataFrame) -> DataFrame:
         """Add ``pos``, the row's 0-based place in its participant's series."""

@@ -143,3 +143,44 @@ def infer_sampling_step(spark: SparkSession, folder: str) -> DataFrame:
     return steps.select(*keys, F.col("step_ns").cast("long").alias("step_ns"),
                         (F.lit(1e9) / F.col("step_ns")).alias("rate_hz"))
 
+
+
+# Reference SQL (DuckDB, tables as views under their names) for the exact
+# profiling jobs above; the tests compare the Spark jobs with them.
+
+ACCELERATION_MAGNITUDE_SQL = """
+SELECT participant, device, timestamps,
+       CASE WHEN x IS NULL OR y IS NULL OR z IS NULL OR isnan(x) OR isnan(y) OR isnan(z) THEN NULL
+            ELSE sqrt(x * x + y * y + z * z) END AS magnitude
+FROM wearable_motion
+WHERE sensor = 'accelerometer'
+"""
+
+DESCRIBE_CHANNELS_SQL = """
+WITH long AS (
+    SELECT device, sensor, 'x' AS channel, x AS v FROM wearable_motion
+    UNION ALL SELECT device, sensor, 'y', y FROM wearable_motion
+    UNION ALL SELECT device, sensor, 'z', z FROM wearable_motion),
+clean AS (SELECT device, sensor, channel, CASE WHEN isnan(v) THEN NULL ELSE v END AS v FROM long)
+SELECT device, sensor, channel, count(v) AS n, avg(v) AS mean, stddev_samp(v) AS std, min(v) AS min,
+       quantile_cont(v, 0.25) AS q25, quantile_cont(v, 0.5) AS q50, quantile_cont(v, 0.75) AS q75,
+       max(v) AS max
+FROM clean
+GROUP BY device, sensor, channel
+"""
+
+BOX_STATS_SQL = """
+WITH v AS (SELECT sensor, value AS v FROM wearable_readings WHERE value IS NOT NULL AND NOT isnan(value)),
+q AS (SELECT sensor, count(*) AS n, quantile_cont(v, 0.25) AS q1, quantile_cont(v, 0.5) AS median,
+             quantile_cont(v, 0.75) AS q3
+      FROM v GROUP BY sensor),
+w AS (SELECT q.sensor, any_value(q.n) AS n, any_value(q.q1) AS q1, any_value(q.median) AS median,
+             any_value(q.q3) AS q3,
+             min(CASE WHEN v.v >= q.q1 - 1.5 * (q.q3 - q.q1) THEN v.v END) AS whisker_low,
+             max(CASE WHEN v.v <= q.q3 + 1.5 * (q.q3 - q.q1) THEN v.v END) AS whisker_high
+      FROM q JOIN v ON q.sensor = v.sensor GROUP BY q.sensor)
+SELECT w.sensor, w.n, w.q1, w.median, w.q3, w.whisker_low, w.whisker_high,
+       count(CASE WHEN v.v < w.whisker_low OR v.v > w.whisker_high THEN 1 END) AS n_fliers
+FROM w JOIN v ON w.sensor = v.sensor
+GROUP BY w.sensor, w.n, w.q1, w.median, w.q3, w.whisker_low, w.whisker_high
+"""

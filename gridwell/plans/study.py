@@ -346,3 +346,38 @@ def text_topics(spark: SparkSession, folder: str, k: int = 5, seed: int = 11) ->
     return shares.select("recording_id", F.posexplode("d").alias("topic", "share")).select(
         "recording_id", F.col("topic").cast("int"), "share")
 
+
+
+# Reference SQL (DuckDB, tables as views under their names) for the exact
+# scalar and profiling jobs above; the tests compare the Spark jobs with them.
+
+ROW_MEAN_CHANNELS_SQL = """
+WITH p AS (
+    SELECT participant, folder, sensor, time_s,
+           (CASE WHEN x IS NOT NULL AND NOT isnan(x) THEN 1 ELSE 0 END
+            + CASE WHEN y IS NOT NULL AND NOT isnan(y) THEN 1 ELSE 0 END
+            + CASE WHEN z IS NOT NULL AND NOT isnan(z) THEN 1 ELSE 0 END) AS n,
+           (CASE WHEN x IS NOT NULL AND NOT isnan(x) THEN x ELSE 0.0 END
+            + CASE WHEN y IS NOT NULL AND NOT isnan(y) THEN y ELSE 0.0 END
+            + CASE WHEN z IS NOT NULL AND NOT isnan(z) THEN z ELSE 0.0 END) AS s
+    FROM phone_samples)
+SELECT participant, folder, sensor, time_s, CASE WHEN n > 0 THEN s / n END AS row_mean,
+       CAST(n AS INTEGER) AS n_used
+FROM p
+"""
+
+MISSING_PROFILE_SQL = """
+WITH per AS (
+    SELECT sensor, count(*) AS n_rows,
+           count_if(x IS NULL OR isnan(x)) AS mx, count_if(y IS NULL OR isnan(y)) AS my,
+           count_if(z IS NULL OR isnan(z)) AS mz
+    FROM phone_samples GROUP BY sensor),
+slots AS (
+    SELECT sensor, unnest(channels) AS channel, generate_subscripts(channels, 1) AS pos
+    FROM sensor_catalog WHERE family = 'study')
+SELECT per.sensor, slots.channel, per.n_rows,
+       CASE slots.pos WHEN 1 THEN mx WHEN 2 THEN my ELSE mz END AS n_missing,
+       (CASE slots.pos WHEN 1 THEN mx WHEN 2 THEN my ELSE mz END) / per.n_rows AS share
+FROM per JOIN slots ON per.sensor = slots.sensor
+WHERE slots.pos <= 3
+"""
