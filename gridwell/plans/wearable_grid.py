@@ -248,3 +248,35 @@ def rolling_stats(spark: SparkSession, folder: str, ws: int = 120,
     feats = rolling(grid, ["participant"], list(channels), ws)
     names = [f"{c}_temp_{a}_ws_{ws}" for c in channels for a in ("mean", "median", "std", "min", "max")]
     return feats.select("participant", "step", *names)
+
+
+OUTLIER_COLUMNS = ("acc_phone_x", "light_phone_lux")
+
+
+def grid_values_long(src: Wearable, columns=OUTLIER_COLUMNS) -> DataFrame:
+    """(participant, step, column, value) for the non-NULL values of ``columns``."""
+    g = src.grid(FINE_MS)
+    stack = ", ".join(f"'{c}', {c}" for c in columns)
+    return g.selectExpr("participant", "step", f"stack({len(columns)}, {stack}) as (column, value)").where(
+        F.col("value").isNotNull())
+
+
+def distance_outliers(spark: SparkSession, folder: str, dmin: float = 0.10, fmin: float = 0.99) -> DataFrame:
+    """Simple distance-based outliers of min-max normalised values, per participant and column."""
+    from gridwell.operators.neighbourhood import distance_outliers as flag
+    long = grid_values_long(Wearable(spark, folder))
+    keys = ["participant", "column"]
+    b = long.groupBy(*keys).agg(F.min("value").alias("_lo"), F.max("value").alias("_hi"))
+    span = F.col("_hi") - F.col("_lo")
+    norm = long.join(b, keys).withColumn(
+        "_u", F.when(span > 0, (F.col("value") - F.col("_lo")) / span).otherwise(F.lit(0.0)))
+    flagged = flag(norm, keys, "_u", dmin, fmin)
+    return flagged.select("participant", "step", "column", "value", F.col("outlier").alias("simple_dist_outlier"))
+
+
+def local_outlier_factor(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
+    """Local outlier factor (K = 5, absolute difference) per participant and column."""
+    from gridwell.operators.neighbourhood import local_outlier_factor as lof
+    long = grid_values_long(Wearable(spark, folder))
+    return lof(long, ["participant", "column"], "value", "step", k).select(
+        "participant", "step", "column", "value", "lof")
