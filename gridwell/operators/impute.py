@@ -38,8 +38,8 @@ def interpolate(df: DataFrame, keys: Sequence[str], order: str, cols: Sequence[s
     """Linear interpolation in ``order`` (a numeric column such as ``step``)."""
     blk = F.floor(F.col(order) / block)
     fwd = carry_last(df, keys, order, cols, blk, reverse=False)
-    for c in cols:
-        fwd = fwd.withColumnRenamed(f"{c}_cv", f"{c}__v0").withColumnRenamed(f"{c}_co", f"{c}__s0")
+    renamed = {f"{c}_cv": f"{c}__v0" for c in cols} | {f"{c}_co": f"{c}__s0" for c in cols}
+    fwd = fwd.select(*[F.col(n).alias(renamed.get(n, n)) for n in fwd.columns])
     both = carry_last(fwd, keys, order, cols, blk, reverse=True)
     out = []
     for name in df.columns:

@@ -64,20 +64,22 @@ def framed(df: DataFrame, keys: Sequence[str], before: int, after: int = 0,
 
     Returns the staged rows and the window ``(keys, block) ORDER BY pos`` on
     which frames of reach ``before`` rows back and ``after`` rows ahead are
-    exact.  Drop rows with ``_copy`` true after computing window columns.
+    exact.  Each row is emitted for its own block and, when it lies within
+    reach of a block edge, as a flagged copy for the neighbouring block: one
+    ``explode`` over the input, so the input plan runs once.  Drop rows with
+    ``_copy`` true after computing window columns.
     """
     size = max(block_rows, 4 * before, 4 * after, 1)
-    base = df.withColumn(BLOCK, F.floor(F.col(pos) / size)).withColumn(COPY, F.lit(False))
-    parts = [base]
+    blk = F.floor(F.col(pos) / size)
+    offset = F.col(pos) % size
+    targets = [F.struct(blk.alias("b"), F.lit(False).alias("c"))]
     if before > 0:
-        parts.append(base.where((F.col(pos) % size) >= size - before)
-                     .withColumn(BLOCK, F.col(BLOCK) + 1).withColumn(COPY, F.lit(True)))
+        targets.append(F.when(offset >= size - before, F.struct((blk + 1).alias("b"), F.lit(True).alias("c"))))
     if after > 0:
-        parts.append(base.where((F.col(pos) % size) < after)
-                     .withColumn(BLOCK, F.col(BLOCK) - 1).withColumn(COPY, F.lit(True)))
-    staged = parts[0]
-    for p in parts[1:]:
-        staged = staged.unionByName(p)
+        targets.append(F.when(offset < after, F.struct((blk - 1).alias("b"), F.lit(True).alias("c"))))
+    arr = F.array(*targets) if len(targets) == 1 else F.filter(F.array(*targets), lambda t: t.isNotNull())
+    staged = (df.withColumn("_tgt", F.explode(arr))
+              .withColumn(BLOCK, F.col("_tgt.b")).withColumn(COPY, F.col("_tgt.c")).drop("_tgt"))
     window = Window.partitionBy(*keys, BLOCK).orderBy(pos)
     return staged, window
 
@@ -114,42 +116,28 @@ def carry_last(df: DataFrame, keys: Sequence[str], order: str, cols: Sequence[st
     With ``reverse`` the nearest at or after it.  Adds ``<c>_cv`` (the value)
     and ``<c>_co`` (the ``order`` value it was found at).  Scans run within
     blocks; the last present value of every earlier block is carried in from
-    the small per-block summary table.
+    the small per-block summary table.  Value and position travel together
+    as one struct, so each column costs one window expression per scan.
     """
     keys = list(keys)
     blk = "_cb2"
     staged = df.withColumn(blk, block)
-    if not reverse:
-        w_in = Window.partitionBy(*keys, blk).orderBy(F.col(order).asc()) \
-            .rowsBetween(Window.unboundedPreceding, 0)
-        w_blocks = Window.partitionBy(*keys).orderBy(F.col(blk).asc()) \
-            .rowsBetween(Window.unboundedPreceding, -1)
-        pick, edge = F.last, F.max_by
-    else:
-        w_in = Window.partitionBy(*keys, blk).orderBy(F.col(order).desc()) \
-            .rowsBetween(Window.unboundedPreceding, 0)
-        w_blocks = Window.partitionBy(*keys).orderBy(F.col(blk).desc()) \
-            .rowsBetween(Window.unboundedPreceding, -1)
-        pick, edge = F.last, F.min_by
-    for c in cols:
-        present_order = F.when(F.col(c).isNotNull(), F.col(order))
-        staged = staged.withColumn(f"{c}_cv", pick(F.col(c), ignorenulls=True).over(w_in)) \
-            .withColumn(f"{c}_co", pick(present_order, ignorenulls=True).over(w_in))
-    summary_aggs = []
-    for c in cols:
-        present_order = F.when(F.col(c).isNotNull(), F.col(order))
-        summary_aggs.append(edge(F.col(c), present_order).alias(f"{c}_bv"))
-        summary_aggs.append((F.max(present_order) if not reverse else F.min(present_order)).alias(f"{c}_bo"))
-    summary = staged.groupBy(*keys, blk).agg(*summary_aggs)
-    carried = [F.col(k) for k in keys] + [F.col(blk)]
-    for c in cols:
-        carried.append(F.last(F.col(f"{c}_bv"), ignorenulls=True).over(w_blocks).alias(f"{c}_pv"))
-        carried.append(F.last(F.col(f"{c}_bo"), ignorenulls=True).over(w_blocks).alias(f"{c}_po"))
-    carry = summary.select(*carried)
+    direction = F.col(order).desc() if reverse else F.col(order).asc()
+    w_in = Window.partitionBy(*keys, blk).orderBy(direction).rowsBetween(Window.unboundedPreceding, 0)
+    w_blocks = (Window.partitionBy(*keys).orderBy(F.col(blk).desc() if reverse else F.col(blk).asc())
+                .rowsBetween(Window.unboundedPreceding, -1))
+    edge = F.min if reverse else F.max
+
+    def present(c):
+        return F.when(F.col(c).isNotNull(), F.struct(F.col(order).alias("o"), F.col(c).alias("v")))
+
+    staged = staged.select("*", *[F.last(present(c), ignorenulls=True).over(w_in).alias(f"{c}_cs") for c in cols])
+    summary = staged.groupBy(*keys, blk).agg(*[edge(present(c)).alias(f"{c}_bs") for c in cols])
+    carry = summary.select(*keys, blk, *[F.last(f"{c}_bs", ignorenulls=True).over(w_blocks).alias(f"{c}_ps")
+                                         for c in cols])
     out = staged.join(carry, on=[*keys, blk], how="inner")
+    final = []
     for c in cols:
-        found = F.col(f"{c}_co").isNotNull()
-        out = out.withColumn(f"{c}_cv", F.when(found, F.col(f"{c}_cv")).otherwise(F.col(f"{c}_pv"))) \
-            .withColumn(f"{c}_co", F.when(found, F.col(f"{c}_co")).otherwise(F.col(f"{c}_po"))) \
-            .drop(f"{c}_pv", f"{c}_po")
-    return out.drop(blk)
+        got = F.coalesce(F.col(f"{c}_cs"), F.col(f"{c}_ps"))
+        final += [got["v"].alias(f"{c}_cv"), got["o"].alias(f"{c}_co")]
+    return out.select(*[F.col(n) for n in df.columns], *final)

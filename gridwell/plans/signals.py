@@ -28,7 +28,7 @@ from gridwell.operators.windows import frame_arrays, rolling, stride
 from gridwell.plans.common import FINE_MS, Wearable
 from gridwell.plans.study import Study, phone_grid
 from gridwell.plans.wearable_grid import masked_grid
-from gridwell.session import scratch_dir
+from gridwell.session import materialize, scratch_dir
 from gridwell.sources.catalog import grid_channels
 from gridwell.sources.tables import write_table
 from gridwell.sources.wearable import LABEL_COLUMNS
@@ -88,8 +88,8 @@ def cleaned_wearable(src: Wearable) -> DataFrame:
     masked = masked_grid(src)
     filled = interpolate(masked, ["participant"], "step", chans)
     filled = src.positioned(filled)
-    filtered = lowpass(filled, ["participant"], motion_channels(chans), WEAR_CUTOFF, WEAR_FS, ORDER)
-    filtered = filtered.persist(StorageLevel.MEMORY_AND_DISK)
+    filtered = materialize(lowpass(materialize(filled), ["participant"], motion_channels(chans),
+                                   WEAR_CUTOFF, WEAR_FS, ORDER))
     cols = pca_inputs(chans)
     complete = filtered
     for c in cols:
@@ -167,15 +167,15 @@ def wearable_window_features(spark: SparkSession, folder: str, s: int = 11, out_
     clean = cleaned_wearable(src)
     base = [f"{c}_lowpass" for c in motion_channels(src.channels)]
     temporal = base + ["hr_watch_rate", "pca_1"]
-    feats = clean
+    feats = materialize(clean)
     for ws in (20, 120, 1200):
         feats = window_mean_std(feats, ["participant"], temporal, ws)
-    feats = pattern_flags(feats, ["participant"], LABEL_COLUMNS, 1200)
+    feats = pattern_flags(materialize(feats), ["participant"], LABEL_COLUMNS, 1200)
     names = pattern_names(LABEL_COLUMNS)
     feats = feats.select(*[c for c in feats.columns if not c.startswith("_pat_")],
                          *[F.col(f"_pat_{j}").cast("int").alias("temp_pattern_" + n.replace("(", "_").replace(")", "_"))
                            for j, n in enumerate(names)])
-    framed_rows = frame_arrays(feats, ["participant"], base, 40)
+    framed_rows = frame_arrays(materialize(feats), ["participant"], base, 40)
     kept = stride(framed_rows, s)
     out = kept.select(*[c for c in kept.columns if not c.endswith("_frame")], *spectra_columns(kept, base, 40, WEAR_FS))
     path = out_dir or scratch_dir(spark, "wearable_features")
@@ -222,11 +222,11 @@ def cleaned_study_grid(src: Study) -> DataFrame:
                                F.lit(None).cast("double")).otherwise(F.col(c)).alias(c) for c in chans],
         "activities")
     keyed = masked.withColumn("_series", F.lit(0))
-    filled = interpolate(keyed, ["_series"], "step", chans)
+    filled = materialize(interpolate(keyed, ["_series"], "step", chans))
     lo = filled.agg(F.min("step")).first()[0] or 0
     positioned = filled.withColumn(POS, F.col("step") - F.lit(int(lo)))
     periodic = periodic_channels(chans)
-    return lowpass(positioned, ["_series"], periodic, STUDY_CUTOFF, STUDY_FS, ORDER)
+    return materialize(lowpass(positioned, ["_series"], periodic, STUDY_CUTOFF, STUDY_FS, ORDER))
 
 
 def clean_phone_grid(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
@@ -239,7 +239,7 @@ def clean_phone_grid(spark: SparkSession, folder: str, out_dir: str | None = Non
 def phone_window_features(spark: SparkSession, folder: str, s: int = 36, out_dir: str | None = None) -> DataFrame:
     """Rolling statistics (120 rows) and 20-row spectra of the twelve periodic channels, every 36th row."""
     src = Study(spark, folder)
-    clean = cleaned_study_grid(src).persist(StorageLevel.MEMORY_AND_DISK)
+    clean = cleaned_study_grid(src)
     periodic = [f"{c}_lowpass" for c in periodic_channels(study_channels(src))]
     feats = rolling(clean, ["_series"], periodic, 120)
     framed_rows = frame_arrays(feats, ["_series"], periodic, 20)

@@ -13,7 +13,7 @@ import tempfile
 import uuid
 import zipfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _OUTPUT_KEY = "spark.gridwell.outputDir"
 
@@ -89,6 +89,17 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Cut the lineage of ``df`` with a reliable checkpoint in the shared checkpoint folder.
+
+    Long chains of windowed stages re-read their input many times; a
+    checkpoint keeps plans small and lets a lost executor's work be re-read
+    instead of recomputed from the raw samples.
+    """
+    configure(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def scratch_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the shared output root for one job run.
 
