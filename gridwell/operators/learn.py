@@ -21,11 +21,12 @@ import math
 from collections.abc import Sequence
 
 import numpy as np
+import pandas as pd
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import (DecisionTreeClassifier, LinearSVC, LogisticRegression,
                                        MultilayerPerceptronClassifier, OneVsRest, RandomForestClassifier)
 from pyspark.ml.feature import StringIndexer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import DecisionTreeRegressor, LinearRegression, RandomForestRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -163,17 +164,42 @@ def standardise(train: DataFrame, frames: Sequence[DataFrame], feats: Sequence[s
     return out
 
 
+def fourier_feature_vector(feats: Sequence[str], dims: int, sigma: float, seed: int) -> Column:
+    """``sqrt(2/D) cos(W x + b)`` as one vector column, computed in Arrow batches with NumPy.
+
+    One vector instead of ``dims`` expression columns keeps the plan small
+    and the generated code within the JVM method size limit.
+    """
+    rng = np.random.default_rng(seed)
+    w = rng.normal(0.0, 1.0 / sigma, size=(len(feats), dims))
+    b = rng.uniform(0.0, 2 * math.pi, size=dims)
+    scale = math.sqrt(2.0 / dims)
+
+    @F.pandas_udf("array<double>")
+    def rff(x: pd.Series) -> pd.Series:
+        m = np.stack(x.to_numpy()) if len(x) else np.zeros((0, len(feats)))
+        z = scale * np.cos(m @ w + b)
+        return pd.Series(list(z))
+
+    return array_to_vector(rff(F.array(*[F.col(f) for f in feats])))
+
+
 def kernel_svm(train: DataFrame, test: DataFrame, feats: Sequence[str], label: str, dims: int = 300,
                sigma: float = 1.0, reg: float = 1e-4, seed: int = 3):
-    """RBF-kernel SVM through random Fourier features and one-vs-rest linear SVMs."""
+    """RBF-kernel SVM through random Fourier features and one-vs-rest linear SVMs (fitted in parallel)."""
     tr, te = standardise(train, [train, test], feats)
-    rff = random_fourier_features(feats, dims, sigma, seed)
-    names = [f"_rff{j}" for j in range(dims)]
-    tr = tr.select("*", *rff)
-    te = te.select("*", *rff)
-    est = OneVsRest(classifier=LinearSVC(regParam=reg, maxIter=100), labelCol="_y", featuresCol="features")
-    scored, _, _ = fit_mllib_classifier(est, tr, te, names, label)
-    return scored
+    vec = fourier_feature_vector(feats, dims, sigma, seed)
+    tr = tr.withColumn("features", vec).persist()
+    te = te.withColumn("features", vec)
+    coder = label_coder(label).fit(tr)
+    names = class_names(coder)
+    est = OneVsRest(classifier=LinearSVC(regParam=reg, maxIter=50), labelCol="_y", featuresCol="features",
+                    parallelism=8)
+    pipe = Pipeline(stages=[coder, est]).fit(tr)
+    scored = pipe.transform(te.withColumn(label, F.coalesce(F.col(label), F.lit(names[0]))))
+    tr.unpersist()
+    return (scored.withColumn("_pred", _name_of(F.col("prediction"), names))
+            .withColumn("_prob", F.array_max(vector_to_array("rawPrediction"))))
 
 
 # ----------------------------------------------------------------- regression
