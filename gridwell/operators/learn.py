@@ -302,3 +302,71 @@ def fit_linear_regression(train: DataFrame, feats: Sequence[str], target: str, r
     lr = LinearRegression(featuresCol="features", labelCol="_t", regParam=reg, elasticNetParam=0.0)
     return Pipeline(stages=[features_vector(feats), lr]).fit(train.withColumn("_t", F.col(target)))
 
+
+
+# ------------------------------------------------------ random-feature readouts
+
+def random_feature_map(n_in: int, dims: int, kind: str, seed: int, sigma: float = 1.0):
+    """A seeded NumPy feature map: ``fourier`` (RBF kernel, Rahimi & Recht) or ``tanh`` (a random hidden layer)."""
+    rng = np.random.default_rng(seed)
+    if kind == "fourier":
+        w = rng.normal(0.0, 1.0 / sigma, size=(n_in, dims))
+        b = rng.uniform(0.0, 2 * math.pi, size=dims)
+        scale = math.sqrt(2.0 / dims)
+        return lambda x: scale * np.cos(x @ w + b)
+    w = rng.normal(0.0, 1.0 / math.sqrt(max(1, n_in)), size=(n_in, dims))
+    b = rng.normal(0.0, 1.0, size=dims)
+    return lambda x: np.tanh(x @ w + b)
+
+
+def ridge_readout(train: DataFrame, feats: Sequence[str], targets: Sequence[str], fmap, dims: int,
+                  ridge: float) -> np.ndarray:
+    """Ridge weights ``(1 + dims) x len(targets)`` of the targets on ``fmap`` of the features.
+
+    Every task sums its rows' ``Z'Z`` and ``Z'Y`` (model sized) in Arrow
+    batches; one aggregate adds the partial sums.  ``ridge`` is scaled by the
+    row count and spares the intercept.
+    """
+    feats, targets = list(feats), list(targets)
+    d, k = dims + 1, len(targets)
+
+    def part(batches):
+        acc = None
+        for pdf in batches:
+            if len(pdf) == 0:
+                continue
+            z = np.hstack([np.ones((len(pdf), 1)), fmap(pdf[feats].to_numpy(dtype=float))])
+            y = pdf[targets].to_numpy(dtype=float)
+            p = np.concatenate([(z.T @ z).ravel(), (z.T @ y).ravel()])
+            acc = p if acc is None else acc + p
+        if acc is not None:
+            yield pd.DataFrame({"part": [acc.tolist()]})
+
+    parts = train.select(*feats, *targets).mapInPandas(part, "part array<double>")
+    summed = parts.select(F.posexplode("part").alias("i", "v")).groupBy("i").agg(F.sum("v").alias("v")).collect()
+    vec = np.zeros(d * d + d * k)
+    for r in summed:
+        vec[r["i"]] = r["v"]
+    g, b = vec[: d * d].reshape(d, d), vec[d * d:].reshape(d, k)
+    reg = np.eye(d) * ridge * max(g[0, 0], 1.0)
+    reg[0, 0] = 0.0
+    return np.linalg.lstsq(g + reg, b, rcond=None)[0]
+
+
+def readout_scores(df: DataFrame, feats: Sequence[str], fmap, beta: np.ndarray, keep: Sequence[str]) -> DataFrame:
+    """``keep`` columns with ``_score``, the readout outputs per row (Arrow batches)."""
+    feats, keep = list(feats), list(keep)
+    sub = df.select(*keep, *[f for f in feats if f not in keep])
+    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in sub.select(*keep).schema.fields)
+    schema += ", _score array<double>"
+
+    def score(batches):
+        for pdf in batches:
+            if len(pdf) == 0:
+                continue
+            z = np.hstack([np.ones((len(pdf), 1)), fmap(pdf[feats].to_numpy(dtype=float))])
+            out = pdf[keep].copy()
+            out["_score"] = list(z @ beta)
+            yield out
+
+    return sub.mapInPandas(score, schema)
