@@ -148,6 +148,41 @@ def infer_sampling_step(spark: SparkSession, folder: str) -> DataFrame:
 # Reference SQL (DuckDB, tables as views under their names) for the exact
 # profiling jobs above; the tests compare the Spark jobs with them.
 
+# Each participant's heart-rate series, numbered 1..n in series order, shared by the three series queries below.
+_HEART_RATE_SERIES_SQL = """
+WITH hr AS (
+    SELECT participant, timestamps, value
+    FROM (SELECT DISTINCT participant, device, sensor, timestamps, value
+          FROM wearable_readings WHERE sensor = 'heart_rate')),
+s AS (
+    SELECT participant, timestamps, value,
+           row_number() OVER (PARTITION BY participant ORDER BY timestamps, value NULLS LAST) AS t,
+           count(*) OVER (PARTITION BY participant) AS n
+    FROM hr)
+"""
+
+MOVING_AVERAGES_SQL = _HEART_RATE_SERIES_SQL + """
+SELECT participant, timestamps, value,
+       CASE WHEN t >= 10 AND count(value) OVER w10 = 10 THEN avg(value) OVER w10 END AS ma10,
+       CASE WHEN t >= 200 AND t + 200 <= n AND count(value) OVER w400 = 400 THEN avg(value) OVER w400 END AS ma400
+FROM s
+WINDOW w10 AS (PARTITION BY participant ORDER BY t ROWS BETWEEN 9 PRECEDING AND CURRENT ROW),
+       w400 AS (PARTITION BY participant ORDER BY t ROWS BETWEEN 199 PRECEDING AND 200 FOLLOWING)
+"""
+
+CUMULATIVE_SUM_SQL = _HEART_RATE_SERIES_SQL + """
+SELECT participant, timestamps, value,
+       CASE WHEN value IS NOT NULL THEN
+            sum(value) OVER (PARTITION BY participant ORDER BY t ROWS UNBOUNDED PRECEDING) END AS cumsum
+FROM s
+"""
+
+DIFFERENCE_SQL = _HEART_RATE_SERIES_SQL + """
+SELECT participant, timestamps, value,
+       value - lag(value) OVER (PARTITION BY participant ORDER BY t) AS diff
+FROM s
+"""
+
 ACCELERATION_MAGNITUDE_SQL = """
 SELECT participant, device, timestamps,
        CASE WHEN x IS NULL OR y IS NULL OR z IS NULL OR isnan(x) OR isnan(y) OR isnan(z) THEN NULL

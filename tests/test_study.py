@@ -49,6 +49,17 @@ def test_jobs_match_reference_sql(spark, odd, name, job, sql):
     same(frame(job(spark, odd)), duck(odd, sql))
 
 
+@pytest.mark.parametrize("name,job,sql", [
+    ("moving_averages", heart_rate.moving_averages, heart_rate.MOVING_AVERAGES_SQL),
+    ("cumulative_sum", heart_rate.cumulative_sum, heart_rate.CUMULATIVE_SUM_SQL),
+    ("difference", heart_rate.difference, heart_rate.DIFFERENCE_SQL),
+])
+@pytest.mark.parametrize("scale", ["odd", "small"])
+def test_series_jobs_match_reference_sql(spark, request, scale, name, job, sql):
+    folder = request.getfixturevalue(scale)
+    same(frame(job(spark, folder)), duck(folder, sql))
+
+
 def test_ingest_keeps_each_distinct_good_row_once(spark, odd, tmp_path):
     got = frame(study.ingest_phone_samples(spark, odd, str(tmp_path / "ingest")))
     raw = pq.read_table(os.path.join(odd, "phone_samples.parquet")).to_pandas()
