@@ -1,6 +1,7 @@
 import os
 
 import duckdb
+import numpy as np
 import pandas as pd
 import pyarrow.parquet as pq
 import pytest
@@ -97,3 +98,26 @@ def test_phone_grid_is_dense(spark, small):
     g = study.build_phone_grid(spark, small)
     b = g.agg(F.min("step").alias("lo"), F.max("step").alias("hi"), F.count("*").alias("n")).first()
     assert b["n"] == b["hi"] - b["lo"] + 1
+
+
+def test_long_series_jobs_match_reference_sql(spark, tmp_path):
+    rng = np.random.default_rng(7)
+    rows = []
+    for p, n in (("p1", 900), ("p2", 450)):
+        ts = np.sort(rng.integers(0, 5_000, n)) * 1_000_000_000
+        vals = rng.normal(80, 10, n)
+        vals[[3, 17, 18, 150]] = np.nan
+        for i in range(n):
+            v = None if np.isnan(vals[i]) else float(vals[i])
+            rows.append((p, "watch", "heart_rate", int(ts[i]), v))
+    rows += rows[:20]
+    rows.append(("p1", "watch", "pressure", 0, 1.0))
+    pd.DataFrame(rows, columns=["participant", "device", "sensor", "timestamps", "value"]).to_parquet(
+        tmp_path / "wearable_readings.parquet")
+    folder = str(tmp_path)
+    got = frame(heart_rate.moving_averages(spark, folder))
+    assert got["ma400"].notna().sum() > 0
+    for job, sql in ((heart_rate.moving_averages, heart_rate.MOVING_AVERAGES_SQL),
+                     (heart_rate.cumulative_sum, heart_rate.CUMULATIVE_SUM_SQL),
+                     (heart_rate.difference, heart_rate.DIFFERENCE_SQL)):
+        same(frame(job(spark, folder)), duck(folder, sql))
