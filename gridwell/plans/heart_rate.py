@@ -183,6 +183,25 @@ SELECT participant, timestamps, value,
 FROM s
 """
 
+# Weighted sum and weight total carried row by row: S(t) = (1 - a) S(t-1) + value(t), W(t) = (1 - a) W(t-1) + 1,
+# with NULL rows adding nothing but still decaying both; ewma = S / W once W > 0.
+EWMA_SQL = _HEART_RATE_SERIES_SQL.replace("WITH hr AS", "WITH RECURSIVE hr AS") + """,
+r AS (
+    SELECT participant, t, timestamps, value,
+           coalesce(value, 0.0) AS s02, CAST(CASE WHEN value IS NULL THEN 0 ELSE 1 END AS DOUBLE) AS w02,
+           coalesce(value, 0.0) AS s005, CAST(CASE WHEN value IS NULL THEN 0 ELSE 1 END AS DOUBLE) AS w005
+    FROM s WHERE t = 1
+    UNION ALL
+    SELECT s.participant, s.t, s.timestamps, s.value,
+           0.8 * r.s02 + coalesce(s.value, 0.0), 0.8 * r.w02 + CASE WHEN s.value IS NULL THEN 0.0 ELSE 1.0 END,
+           0.95 * r.s005 + coalesce(s.value, 0.0), 0.95 * r.w005 + CASE WHEN s.value IS NULL THEN 0.0 ELSE 1.0 END
+    FROM r JOIN s ON s.participant = r.participant AND s.t = r.t + 1)
+SELECT participant, timestamps, value,
+       CASE WHEN w02 > 0 THEN s02 / w02 END AS ewma_02,
+       CASE WHEN w005 > 0 THEN s005 / w005 END AS ewma_005
+FROM r
+"""
+
 ACCELERATION_MAGNITUDE_SQL = """
 SELECT participant, device, timestamps,
        CASE WHEN x IS NULL OR y IS NULL OR z IS NULL OR isnan(x) OR isnan(y) OR isnan(z) THEN NULL

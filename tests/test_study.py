@@ -54,6 +54,7 @@ def test_jobs_match_reference_sql(spark, odd, name, job, sql):
     ("moving_averages", heart_rate.moving_averages, heart_rate.MOVING_AVERAGES_SQL),
     ("cumulative_sum", heart_rate.cumulative_sum, heart_rate.CUMULATIVE_SUM_SQL),
     ("difference", heart_rate.difference, heart_rate.DIFFERENCE_SQL),
+    ("ewma", heart_rate.ewma, heart_rate.EWMA_SQL),
 ])
 @pytest.mark.parametrize("scale", ["odd", "small"])
 def test_series_jobs_match_reference_sql(spark, request, scale, name, job, sql):
@@ -119,5 +120,6 @@ def test_long_series_jobs_match_reference_sql(spark, tmp_path):
     assert got["ma400"].notna().sum() > 0
     for job, sql in ((heart_rate.moving_averages, heart_rate.MOVING_AVERAGES_SQL),
                      (heart_rate.cumulative_sum, heart_rate.CUMULATIVE_SUM_SQL),
-                     (heart_rate.difference, heart_rate.DIFFERENCE_SQL)):
+                     (heart_rate.difference, heart_rate.DIFFERENCE_SQL),
+                     (heart_rate.ewma, heart_rate.EWMA_SQL)):
         same(frame(job(spark, folder)), duck(folder, sql))
