@@ -96,7 +96,7 @@ def fit_scorer(docs: DataFrame, labels: DataFrame, label: str = "quality", dicti
 
     try:
         samples: dict[int, list[bytes]] = {0: [], 1: []}
-        for r in chosen.where("fits").mapInArrow(cut, "part binary, label int").orderBy("label", "part").collect():
+        for r in sorted(chosen.where("fits").mapInArrow(cut, "part binary, label int").collect()):
             samples[r.label].append(bytes(r.part))
         scorer = CompressionScorer(*(build_dictionary(samples[y], dictionary_bytes) for y in (0, 1)))
 
@@ -106,7 +106,7 @@ def fit_scorer(docs: DataFrame, labels: DataFrame, label: str = "quality", dicti
                 yield pa.RecordBatch.from_arrays([pa.array(list(x), pa.list_(pa.float64())), batch["label"]],
                                                  names=["x", "label"])
 
-        rows = chosen.where("NOT fits").mapInArrow(measure, "x array<double>, label int").orderBy("label", "x").collect()
+        rows = sorted(chosen.where("NOT fits").mapInArrow(measure, "x array<double>, label int").collect())
         x = np.array([r.x for r in rows], dtype=float).reshape(len(rows), 5)
         scorer.weights = fit_logistic(x, np.array([r.label for r in rows], dtype=float))
         return scorer

@@ -164,17 +164,19 @@ def fit_rarity(sets: DataFrame) -> Rarity:
     An item this frequent overall is this frequent in at least one part of the
     table, so a first pass gathers what is frequent in some part and a second
     one counts it.  There are at most ``RAREST`` times the mean document size
-    of such items, however large the corpus.
+    of such items, however large the corpus.  Small partitions are read
+    together, since in a part of few documents every item is frequent.
     """
     spark = sets.sparkSession
     documents = sets.count()
+    parts = sets.select("items").coalesce(max(1, documents // (20 * RAREST)))
 
     def local(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for items, n in item_chunks(batches, 1 << 22):
             found, counts = np.unique(items, return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(found[counts >= n / RAREST].astype(np.int64))], names=["item"])
 
-    candidates = np.sort(np.array([r.item for r in sets.select("items").mapInArrow(local, "item long").distinct().collect()],
+    candidates = np.sort(np.array([r.item for r in parts.mapInArrow(local, "item long").distinct().collect()],
                                   dtype=np.int64)).astype(np.uint32)
     shared = spark.sparkContext.broadcast(candidates)
 

@@ -284,8 +284,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic", max_r
                 yield pa.RecordBatch.from_arrays([pa.array(list(x), pa.list_(pa.float64())), batch["label"]],
                                                  names=["x", "label"])
 
-        rows = (chosen.where("part = 2").select("text", "label").mapInArrow(measure, "x array<double>, label int")
-                .orderBy("label", "x").collect())
+        rows = sorted(chosen.where("part = 2").select("text", "label").mapInArrow(
+            measure, "x array<double>, label int").collect())
         x = np.array([r.x for r in rows], dtype=float).reshape(len(rows), 2)
         scorer.weights = fit_logistic(x, np.array([r.label for r in rows], dtype=float))
         return scorer
