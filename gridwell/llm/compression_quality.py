@@ -17,6 +17,7 @@ import zstandard
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from gridwell.llm.labelled import fit_logistic, logistic, sample_labelled
 from gridwell.session import configure
@@ -116,13 +117,13 @@ def fit_scorer(docs: DataFrame, labels: DataFrame, label: str = "quality", dicti
 
 def score_quality(docs: DataFrame, scorer: CompressionScorer, carried: list[Column | str]) -> DataFrame:
     """The ``carried`` columns of every document and ``score``, the probability that its text is good."""
-    held = docs.select(*carried, F.col("text").alias("__text"))
+    held = docs.select(*carried, F.col("text"))
     names = held.columns[:-1]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            scores = scorer.scores(batch["__text"].to_pylist())
+            scores = scorer.scores(batch.columns[-1].to_pylist())
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(scores)], names=[*names, "score"])
 
-    schema = held.drop("__text").schema.add("score", "double")
+    schema = StructType(held.schema.fields[:-1]).add("score", "double")
     return held.mapInArrow(run, schema)

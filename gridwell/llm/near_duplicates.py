@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridwell.session import configure, scratch_dir
@@ -195,9 +195,14 @@ def fit_rarity(sets: DataFrame) -> Rarity:
     return Rarity(np.array([r.item for r in rows], np.int64).astype(np.uint32), np.array([r.n for r in rows], float), documents)
 
 
+def text_key(text: Column) -> Column:
+    """A key that equal texts share; null counts as empty."""
+    return F.unhex(F.md5(F.coalesce(text, F.lit("")).cast("binary")))
+
+
 def item_sets(docs: DataFrame) -> DataFrame:
     """``doc_id, text_key, items`` of every document, stored in the shared folder; equal texts share a key."""
-    held = docs.select("doc_id", F.coalesce("text", F.lit("")).cast("binary").alias("text"))
+    held = docs.select("doc_id", F.coalesce("text", F.lit("")).cast("binary").alias("text"), text_key(F.col("text")).alias("text_key"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -215,7 +220,7 @@ def item_sets(docs: DataFrame) -> DataFrame:
                 at = end
 
     path = scratch_dir(docs.sparkSession, "shingles")
-    (held.withColumn("text_key", F.unhex(F.md5("text"))).mapInArrow(run, "doc_id long, text_key binary, items binary")
+    (held.mapInArrow(run, "doc_id long, text_key binary, items binary")
      .write.parquet(path))
     return docs.sparkSession.read.parquet(path)
 
@@ -355,6 +360,20 @@ def connected(links: DataFrame) -> DataFrame:
     return pairs.select("a", F.col("b").alias("root"))
 
 
+def text_classes(docs: DataFrame, threshold: float) -> tuple[DataFrame, DataFrame]:
+    """The stored item sets, and for each distinct text its class: ``text_key, root, class_id, class_size``."""
+    spark = configure(docs.sparkSession)
+    sets = item_sets(docs)
+    roots = connected(bucket_links(sets, fit_rarity(sets), threshold))
+    texts = sets.groupBy("text_key").agg(F.min("doc_id").alias("first"), F.count("*").alias("n"))
+    rooted = texts.join(roots.withColumnRenamed("a", "text_key"), "text_key", "left").withColumn(
+        "root", F.coalesce("root", "text_key"))
+    classes = rooted.groupBy("root").agg(F.min("first").alias("class_id"), F.sum("n").alias("class_size"))
+    path = scratch_dir(spark, "classes")
+    rooted.join(classes, "root").select("text_key", "root", "class_id", "class_size").write.parquet(path)
+    return sets, spark.read.parquet(path)
+
+
 def duplicate_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """``doc_id, class_id, class_size`` of every document; a class is named by its smallest doc_id.
 
@@ -362,16 +381,15 @@ def duplicate_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     a weighted Jaccard similarity of at least ``threshold``.  Null and empty
     texts count as equal.  Rows that repeat a doc_id keep a row each; null ids
     get the class of their text.  Two texts at the threshold share a bucket
-    with a probability of about 0.998, closer ones almost surely.
+    with a probability of about 0.997, closer ones almost surely.
     """
-    spark = configure(docs.sparkSession)
-    sets = item_sets(docs)
-    rarity = fit_rarity(sets)
-    roots = connected(bucket_links(sets, rarity, threshold))
-    texts = sets.groupBy("text_key").agg(F.min("doc_id").alias("first"), F.count("*").alias("n"))
-    rooted = texts.join(roots.withColumnRenamed("a", "text_key"), "text_key", "left").withColumn(
-        "root", F.coalesce("root", "text_key"))
-    classes = rooted.groupBy("root").agg(F.min("first").alias("class_id"), F.sum("n").alias("class_size"))
-    path = scratch_dir(spark, "classes")
-    rooted.join(classes, "root").select("text_key", "class_id", "class_size").write.parquet(path)
-    return sets.select("doc_id", "text_key").join(spark.read.parquet(path), "text_key").select("doc_id", "class_id", "class_size")
+    sets, classes = text_classes(docs, threshold)
+    return sets.select("doc_id", "text_key").join(classes, "text_key").select("doc_id", "class_id", "class_size")
+
+
+def first_of_each_class(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
+    """One row of ``docs`` for each class of near-duplicates: that of the smallest doc_id, any one if it repeats."""
+    _, classes = text_classes(docs, threshold)
+    held = docs.select(F.struct(*docs.columns).alias("document"), "doc_id", text_key(F.col("text")).alias("text_key"))
+    return (held.join(classes.select("text_key", "root", "class_id"), "text_key")
+            .where(F.col("doc_id").eqNullSafe(F.col("class_id"))).dropDuplicates(["root"]).select("document.*"))

@@ -24,6 +24,7 @@ import pyarrow as pa
 import sentencepiece
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from gridwell.session import configure
 
@@ -208,20 +209,20 @@ def _with_codec(docs: DataFrame, source: str, model_path: str, carried: list[Col
     configure(docs.sparkSession)
     with open(model_path, "rb") as f:
         model = docs.sparkSession.sparkContext.broadcast(f.read())
-    held = docs.select(*carried, F.col(source).alias("__source"))
+    held = docs.select(*carried, F.col(source).alias("source"))
     names = held.columns[:-1]
     added = pa.schema([])
-    schema = held.drop("__source").schema
+    schema = T.StructType(held.schema.fields[:-1])
     for part in columns.split(", "):
         name, kind = part.split(" ")
-        schema = schema.add(name, kind)
+        schema = schema.add(name, T.ArrayType(T.IntegerType()) if kind == "array<int>" else kind)
         added = added.append(pa.field(name, {"string": pa.string(), "long": pa.int64(),
                                              "array<int>": pa.list_(pa.int32())}[kind]))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = codec_of(model.value)
         for batch in batches:
-            made = [make(codec, value) for value in batch["__source"].to_pylist()]
+            made = [make(codec, value) for value in batch.columns[-1].to_pylist()]
             arrays = [pa.array([m[k] for m in made], f.type) for k, f in enumerate(added)]
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], *arrays], names=[*names, *added.names])
 

@@ -190,13 +190,16 @@ def replace_private(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
     ``key`` gives the same surrogates in any run, so tables can be treated one
     by one.
     """
-    value, found = F.col(text), F.col("__entities")
+    held = "entities"
+    while held in docs.columns:
+        held += "_"
+    value, found = F.col(text), F.col(held)
     new = F.transform(found, lambda e: surrogate(e, key))
     between = F.split(value, ANY, -1)
     replaced = F.array_join(F.flatten(F.zip_with(between, new, lambda a, b: F.array(a, F.coalesce(b, F.lit(""))))), "")
     may_hold = value.rlike(SIGN) | value.rlike(NAME_START)
-    return (docs.withColumn("__entities", F.when(may_hold, F.regexp_extract_all(value, F.lit(ANY), F.lit(0))))
-            .withColumn(text, F.when(F.size(found) > 0, replaced).otherwise(value)).drop("__entities"))
+    return (docs.withColumn(held, F.when(may_hold, F.regexp_extract_all(value, F.lit(ANY), F.lit(0))))
+            .withColumn(text, F.when(F.size(found) > 0, replaced).otherwise(value)).drop(held))
 
 
 def surrogate_collisions(docs: DataFrame, key: str, text: str = "text") -> DataFrame:

@@ -20,6 +20,7 @@ import pyarrow.compute as pc
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from gridwell.llm.labelled import fit_logistic, logistic, sample_labelled
 from gridwell.session import configure
@@ -295,12 +296,12 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic", max_r
 
 def score_toxicity(docs: DataFrame, scorer: ToxicityScorer, carried: list[Column | str]) -> DataFrame:
     """The ``carried`` columns of every document and ``score``, the probability that its text is toxic."""
-    held = docs.select(*carried, F.col("text").alias("__text"))
+    held = docs.select(*carried, F.col("text"))
     names = held.columns[:-1]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(scorer.scores(batch["__text"]))],
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(scorer.scores(batch.columns[-1]))],
                                              names=[*names, "score"])
 
-    return held.mapInArrow(run, held.drop("__text").schema.add("score", "double"))
+    return held.mapInArrow(run, StructType(held.schema.fields[:-1]).add("score", "double"))
