@@ -7,11 +7,11 @@ documents with their own columns.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridwell.llm.compression_quality import fit_scorer, score_quality
-from gridwell.llm.near_duplicates import duplicate_classes
+from gridwell.llm.near_duplicates import first_of_each_class
 from gridwell.llm.packing import pack_documents
 from gridwell.llm.queries import QUALITY_CUT, TOXICITY_CUT, surrogate_key, tokenizer_file
 from gridwell.llm.surrogates import replace_private
@@ -20,22 +20,26 @@ from gridwell.session import scratch_dir
 from gridwell.sources.tables import read_table
 
 
+def whole(docs: DataFrame) -> Column:
+    """All columns of a document in one, so that no name can clash with what a stage adds."""
+    return F.struct(*docs.columns).alias("document")
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents whose text compresses like good text."""
     scorer = fit_scorer(docs, read_table(spark, folder, "labels"))
-    return score_quality(docs, scorer, docs.columns).where(F.col("score") >= QUALITY_CUT).drop("score")
+    return score_quality(docs, scorer, [whole(docs)]).where(F.col("score") >= QUALITY_CUT).select("document.*")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that hold no toxic words, disguised ones included."""
     scorer = fit_toxicity(docs, read_table(spark, folder, "labels"))
-    return score_toxicity(docs, scorer, docs.columns).where(F.col("score") < TOXICITY_CUT).drop("score")
+    return score_toxicity(docs, scorer, [whole(docs)]).where(F.col("score") < TOXICITY_CUT).select("document.*")
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each class of near-duplicates: a row that carries the class's smallest doc_id."""
-    first = duplicate_classes(docs).where("class_id = doc_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
+    """One document of each class of near-duplicates."""
+    return first_of_each_class(docs)
 
 
 def replace_private_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
