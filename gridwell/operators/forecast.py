@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridwell.operators.series import POS, framed, originals
+from gridwell.operators.series import BLOCK_ROWS, POS, carry_last, framed, originals
 
 
 def lag_products(df: DataFrame, keys: list[str], value: str, max_lag: int) -> DataFrame:
@@ -309,15 +309,17 @@ def arima_forecast(series: DataFrame, key: str, value: str, order=(3, 1, 2), hor
     return series.select(key, POS, value).groupBy(key).applyInPandas(run, schema)
 
 
-def ewma(series: DataFrame, keys: list[str], value: str, alphas: dict[str, float], tol: float = 1e-17) -> DataFrame:
+def ewma(series: DataFrame, keys: list[str], value: str, alphas: dict[str, float], tol: float = 1e-17,
+         block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Adjusted exponentially weighted means, NULL rows counting in the distance.
 
     Each position block is warmed up by the rows before it; the overlap is
     sized so that the weight of anything older is below ``tol`` of the
-    newest, which leaves the result exact in double precision.
+    newest, which leaves the result exact in double precision.  A row without
+    a value has the mean of the last row with one, however far back that is.
     """
     reach = max(int(math.ceil(math.log(tol) / math.log(1 - a))) for a in alphas.values())
-    staged, _ = framed(series, keys, before=reach)
+    staged, _ = framed(series, keys, before=reach, block_rows=block_rows)
     names = list(alphas)
     schema_fields = [f for f in series.schema.fields] + []
     ddl = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schema_fields)
@@ -330,5 +332,7 @@ def ewma(series: DataFrame, keys: list[str], value: str, alphas: dict[str, float
             pdf[n] = v.ewm(alpha=alphas[n], adjust=True, ignore_na=False).mean()
         return pdf[[f.name for f in schema_fields] + names + ["_copy"]]
 
-    out = staged.groupBy(*keys, "_pb").applyInPandas(run, ddl)
-    return out.where(~F.col("_copy")).drop("_copy")
+    out = staged.groupBy(*keys, "_pb").applyInPandas(run, ddl).where(~F.col("_copy")).drop("_copy")
+    known = out.select(*series.columns, *[F.when(~F.isnan(n), F.col(n)).alias(n) for n in names])
+    carried = carry_last(known, keys, POS, names, F.floor(F.col(POS) / block_rows))
+    return carried.select(*series.columns, *[F.col(f"{n}_cv").alias(n) for n in names])

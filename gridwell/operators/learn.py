@@ -255,26 +255,46 @@ def least_squares(train: DataFrame, feats: Sequence[str], target: str, ridge: fl
 
 
 def linear_svr(train: DataFrame, feats: Sequence[str], target: str, c: float = 1.0, rounds: int = 60,
-               floor: float = 1e-6) -> np.ndarray:
+               floor: float = 1e-6, tolerance: float = 1e-5) -> np.ndarray:
     """Minimise ``0.5 |w|^2 + C sum |y - w.x - b|`` (epsilon 0) by reweighted least squares.
 
     ``|r| <= (r^2 / a + a) / 2`` for any ``a > 0``, tight at ``a = |r|``; each
     round minimises that bound with ``a`` the previous residuals: a weighted
     ridge problem solved from one Gram aggregate.
     """
+    feats = list(feats)
+    d = len(feats) + 1
     train = train.select(*feats, target).persist()
-    coef = least_squares(train, feats, target)
+
+    def weighted_gram(coef: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
+        def part(batches):
+            total = np.zeros((d, d + 1))
+            for pdf in batches:
+                x = np.column_stack([np.ones(len(pdf)), pdf[feats].to_numpy(dtype=float)])
+                y = pdf[target].to_numpy(dtype=float)
+                w = np.ones(len(y)) if coef is None else c / np.maximum(np.abs(y - x @ coef), floor)
+                total += (x * w[:, None]).T @ np.column_stack([x, y])
+            yield pd.DataFrame({"part": [total.ravel().tolist()]})
+
+        # One model-sized row per task, added up place by place.
+        rows = (train.mapInPandas(part, "part array<double>").select(F.posexplode("part").alias("i", "v"))
+                .groupBy("i").agg(F.sum("v").alias("v")).collect())
+        total = np.zeros(d * (d + 1))
+        for r in rows:
+            total[r["i"]] = r["v"]
+        total = total.reshape(d, d + 1)
+        return total[:, :d], total[:, d]
+
+    coef = np.linalg.lstsq(*weighted_gram(None), rcond=None)[0]
+    reg = np.eye(d)
+    reg[0, 0] = 0.0
     for _ in range(rounds):
-        r = F.abs(F.col(target) - linear_prediction(coef, feats))
-        wgt = F.lit(c) / F.greatest(r, F.lit(floor))
-        G, b = gram_sums(train, feats, target, wgt)
-        reg = np.eye(len(b))
-        reg[0, 0] = 0.0
-        new = np.linalg.solve(G + reg, b)
-        if np.max(np.abs(new - coef)) < 1e-10 * (1 + np.max(np.abs(coef))):
-            coef = new
-            break
+        gram, b = weighted_gram(coef)
+        new = np.linalg.solve(gram + reg, b)
+        settled = np.max(np.abs(new - coef)) < tolerance * (1 + np.max(np.abs(coef)))
         coef = new
+        if settled:
+            break
     train.unpersist()
     return coef
 

@@ -8,6 +8,7 @@ is still ranked by many tasks.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +18,12 @@ from gridwell.operators.series import with_positions, with_series_length
 HASH_BLOCKS = 1024
 
 
+def share_of(fraction: float, n: Column) -> Column:
+    """``floor(fraction * n)`` in whole numbers, so that 0.7 of 90 is 63."""
+    exact = Fraction(str(fraction))
+    return F.floor((n * exact.numerator - (n * exact.numerator) % exact.denominator) / exact.denominator)
+
+
 def seeded_hash(cols: Sequence[str], seed: int) -> Column:
     return F.xxhash64(F.lit(seed), *[F.col(c) for c in cols])
 
@@ -31,7 +38,7 @@ def stratified(df: DataFrame, label: str, ids: Sequence[str], fraction: float, s
     block = F.floor((F.col("_h").cast("double") + 9.223372036854775808e18) / 1.8446744073709552e19 * HASH_BLOCKS)
     ranked = with_positions(staged, [label], [F.col("_h"), *[F.col(i) for i in ids]], block, pos="_rank")
     ranked = with_series_length(ranked, [label], "_n")
-    cut = F.floor(F.lit(fraction) * F.col("_n"))
+    cut = share_of(fraction, F.col("_n"))
     return ranked.withColumn("split", F.when(F.col("_rank") < cut, "train").otherwise("test")) \
         .drop("_h", "_rank", "_n")
 
@@ -39,7 +46,7 @@ def stratified(df: DataFrame, label: str, ids: Sequence[str], fraction: float, s
 def leading(df: DataFrame, keys: Sequence[str], pos: str, fraction: float) -> DataFrame:
     """The first ``floor(fraction * n)`` rows of each series train, the rest test (needs ``pos``)."""
     sized = with_series_length(df, keys, "_n")
-    return sized.withColumn("split", F.when(F.col(pos) < F.floor(F.lit(fraction) * F.col("_n")), "train")
+    return sized.withColumn("split", F.when(F.col(pos) < share_of(fraction, F.col("_n")), "train")
                             .otherwise("test")).drop("_n")
 
 

@@ -145,11 +145,11 @@ def window_mean_std(df: DataFrame, keys: list[str], cols: list[str], ws: int) ->
 
 
 def spectra_columns(df: DataFrame, cols: list[str], ws: int, fs: float) -> list:
-    """Bin amplitudes and summaries of the ``<c>_frame`` arrays."""
+    """Bin amplitudes and summaries of the ``<c>_amplitudes`` arrays."""
     freqs = spectral.frequencies(ws, fs)
     out = []
     for c in cols:
-        amps = spectral.amplitudes(F.col(f"{c}_frame"), ws)
+        amps = F.col(f"{c}_amplitudes")
         out += [amps[k].alias(spectral.bin_name(c, f, ws)) for k, f in enumerate(freqs)]
         out += [spectral.max_frequency(amps, freqs).alias(f"{c}_max_freq"),
                 spectral.weighted_frequency(amps, freqs).alias(f"{c}_freq_weighted"),
@@ -177,7 +177,8 @@ def wearable_window_features(spark: SparkSession, folder: str, s: int = 11, out_
                            for j, n in enumerate(names)])
     framed_rows = frame_arrays(materialize(feats), ["participant"], base, 40)
     kept = stride(framed_rows, s)
-    out = kept.select(*[c for c in kept.columns if not c.endswith("_frame")], *spectra_columns(kept, base, 40, WEAR_FS))
+    kept = materialize(spectral.with_amplitudes(kept, [f"{c}_frame" for c in base], 40))
+    out = kept.select(*[c for c in kept.columns if not c.endswith("_amplitudes")], *spectra_columns(kept, base, 40, WEAR_FS))
     path = out_dir or scratch_dir(spark, "wearable_features")
     write_table(out, path)
     return spark.read.parquet(path)
@@ -243,8 +244,8 @@ def phone_window_features(spark: SparkSession, folder: str, s: int = 36, out_dir
     periodic = [f"{c}_lowpass" for c in periodic_channels(study_channels(src))]
     feats = rolling(clean, ["_series"], periodic, 120)
     framed_rows = frame_arrays(feats, ["_series"], periodic, 20)
-    kept = stride(framed_rows, s)
-    out = kept.select(*[c for c in kept.columns if not c.endswith("_frame") and c not in ("_series", POS)],
+    kept = spectral.with_amplitudes(stride(framed_rows, s), [f"{c}_frame" for c in periodic], 20)
+    out = kept.select(*[c for c in kept.columns if not c.endswith("_amplitudes") and c not in ("_series", POS)],
                       *spectra_columns(kept, periodic, 20, STUDY_FS))
     path = out_dir or scratch_dir(spark, "phone_features")
     write_table(out, path)

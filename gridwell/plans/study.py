@@ -339,7 +339,8 @@ def text_topics(spark: SparkSession, folder: str, k: int = 5, seed: int = 11) ->
             .where(F.size("tokens") > 0))
     if docs.isEmpty():
         return spark.createDataFrame([], "recording_id bigint, topic int, share double")
-    cv = CountVectorizer(inputCol="tokens", outputCol="tf", vocabSize=1 << 16, minDF=1.0).fit(docs)
+    terms = docs.select(F.explode("tokens")).distinct().count()
+    cv = CountVectorizer(inputCol="tokens", outputCol="tf", vocabSize=terms, minDF=1.0).fit(docs)
     counted = cv.transform(docs)
     lda = LDA(k=k, maxIter=30, seed=seed, featuresCol="tf", optimizer="online").fit(counted)
     shares = lda.transform(counted).select("recording_id", vector_to_array("topicDistribution").alias("d"))

@@ -2,8 +2,7 @@
 
 The catalog is a fixed, tiny table (one row per sensor file); it does not
 grow with the data, so reading it to the driver to build column expressions
-is safe.  The limit below turns a catalog that unexpectedly grew into a
-clear error instead of a silent driver-memory problem.
+is safe.
 """
 
 from __future__ import annotations
@@ -12,8 +11,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-MAX_CATALOG_ROWS = 10_000
-
 
 @dataclass(frozen=True)
 class Channel:
@@ -27,10 +24,7 @@ class Channel:
 
 
 def catalog_rows(catalog: DataFrame) -> list[dict]:
-    rows = catalog.limit(MAX_CATALOG_ROWS + 1).collect()
-    if len(rows) > MAX_CATALOG_ROWS:
-        raise ValueError("sensor_catalog is larger than a catalog can be")
-    return [r.asDict() for r in rows]
+    return [r.asDict() for r in catalog.collect()]
 
 
 def grid_channels(catalog: DataFrame, family: str) -> list[Channel]:

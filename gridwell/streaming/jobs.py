@@ -31,11 +31,14 @@ BATCH = "batch_id"
 
 
 def _source(spark: SparkSession, name: str, source: str, pattern: str | None, max_files: int):
-    """A file stream of table ``name`` from the folder ``source`` (files matching ``pattern``, if given)."""
+    """A file stream of table ``name`` from the folder ``source``.
+
+    ``pattern`` names the table in that folder, be it one file or a folder of
+    files; without it all files in ``source`` belong to the table.
+    """
     reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", max_files)
-    if pattern:
-        reader = reader.option("pathGlobFilter", pattern)
-    return reader.parquet(source)
+    # Written as a glob, the name may stand for a file as well as a folder.
+    return reader.parquet(f"{source}/[{pattern[0]}]{pattern[1:]}" if pattern else source)
 
 
 def _run(writer, trigger_once: bool = True):
@@ -91,7 +94,7 @@ def latest_per_key(spark: SparkSession, out: str, keys: list[str]) -> DataFrame:
 def resample_stream(spark: SparkSession, source: str, out: str, step_ms: int = 250,
                     lateness: str = "30 minutes", pattern: str | None = None, max_files: int = 1) -> None:
     raw = _source(spark, "wearable_motion", source, pattern, max_files)
-    timed = raw.withColumn("event_time", F.timestamp_micros(F.floor(F.col("timestamps") / 1000).cast("long")))
+    timed = raw.withColumn("event_time", F.timestamp_micros(F.expr("timestamps div 1000")))
     agg = (timed.withWatermark("event_time", lateness)
            .groupBy("participant", "device", "sensor", F.window("event_time", f"{step_ms} milliseconds"))
            .agg(F.count(F.lit(1)).alias("n"), F.avg(clean_double("x")).alias("x_mean"),
@@ -167,7 +170,7 @@ def kalman_stream(spark: SparkSession, source: str, out: str, q: float = 1.0, r:
     """Smooth heart rate per participant as readings arrive; rows later than ``hold`` are not expected."""
     raw = _source(spark, "wearable_readings", source, pattern, max_files)
     hr = (raw.where(F.col("sensor") == "heart_rate")
-          .withColumn("event_time", F.timestamp_micros(F.floor(F.col("timestamps") / 1000).cast("long")))
+          .withColumn("event_time", F.timestamp_micros(F.expr("timestamps div 1000")))
           .withWatermark("event_time", hold)
           .select("participant", "timestamps", "value", "event_time"))
     smoothed = hr.groupBy("participant").applyInPandasWithState(

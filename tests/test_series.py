@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gridwell.operators import forecast as fc
+from gridwell.operators import spectral
 from gridwell.operators.impute import interpolate
 from gridwell.operators.patterns import pattern_flags, pattern_names
 from gridwell.operators.series import with_positions
@@ -85,3 +86,21 @@ def test_pattern_flags_match_brute_force(spark):
     names = pattern_names(cols)
     mine = got[[f"_pat_{j}" for j in range(len(names))]].to_numpy(dtype=bool)
     assert (mine == brute_patterns(ind.astype(bool), ws)).all()
+
+
+def test_ewma_outlasts_a_gap_longer_than_its_reach(spark):
+    values = [4.0, 6.0, *[None] * 1000, 9.0, None]
+    df = spark.createDataFrame([("p", i, v) for i, v in enumerate(values)], "participant string, pos long, value double")
+    got = [r.e for r in fc.ewma(df, ["participant"], "value", {"e": 0.2}, block_rows=100).orderBy("pos").collect()]
+    assert got == pytest.approx(pd.Series(values, dtype=float).ewm(alpha=0.2).mean().tolist())
+
+
+def test_amplitudes_match_the_definition(spark):
+    rng = np.random.default_rng(3)
+    windows = [rng.normal(size=8).tolist(), None, [1.0, None, *[0.0] * 6], [1.0, 2.0], rng.normal(size=8).tolist()]
+    df = spark.createDataFrame(list(enumerate(windows)), "id long, x_frame array<double>")
+    got = {r.id: r.x_amplitudes for r in spectral.with_amplitudes(df, ["x_frame"], 8).collect()}
+    turn = np.exp(-2j * np.pi * np.outer(np.arange(5), np.arange(8)) / 8)
+    for i in (0, 4):
+        assert got[i] == pytest.approx(np.abs(turn @ np.array(windows[i])).tolist())
+    assert [got[i] for i in (1, 2, 3)] == [None] * 3

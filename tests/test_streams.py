@@ -69,6 +69,17 @@ def test_kalman_stream_matches_definition_with_late_rows(spark, small, tmp_path)
         assert (want is None and pd.isna(row.hr_kalman)) or abs(row.hr_kalman - want) < 1e-9
 
 
+def test_resample_stream_reads_a_folder_of_files_and_keeps_window_edges(spark, tmp_path):
+    step = 250_000_000
+    start = 1_772_409_600_000_000_000
+    rows = [("p", "phone", "gyroscope", start + i * step, float(i), 0.0, 0.0) for i in range(40)]
+    schema = "participant string, device string, sensor string, timestamps long, x double, y double, z double"
+    spark.createDataFrame(rows, schema).repartition(3).write.parquet(str(tmp_path / "in" / "motion.parquet"))
+    jobs.resample_stream(spark, str(tmp_path / "in"), str(tmp_path / "out"), pattern="motion.parquet")
+    got = jobs.latest_per_key(spark, str(tmp_path / "out"), ["participant", "device", "sensor", "window_start"])
+    assert sorted((r.n, r.x_mean) for r in got.collect()) == [(1, float(i)) for i in range(40)]
+
+
 def test_resample_stream_matches_batch_means(spark, small, tmp_path):
     raw = pq.read_table(os.path.join(small, "wearable_motion.parquet")).to_pandas()
     src, out = str(tmp_path / "landing"), str(tmp_path / "out")
