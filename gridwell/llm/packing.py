@@ -12,6 +12,7 @@ import hashlib
 import zlib
 from array import array
 from collections.abc import Iterator
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +28,10 @@ BUCKETS = 1 << 12
 CACHED_WORDS = 500_000
 MARKS = frozenset(bytes([m]) for m in b",.!?;:")
 
+# Byte-level vocabularies write printable bytes as themselves and the others as the characters from 256 on.
+_printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
+BYTE_LETTERS = {b: 256 + n for n, b in enumerate(b for b in range(256) if b not in _printable)}
+
 
 def hilbert_keys(points: np.ndarray, bits: int = BITS) -> np.ndarray:
     """Positions on the Hilbert curve of points with integer coordinates below ``2 ** bits``."""
@@ -68,10 +73,17 @@ class WordTokenizer:
         self.words: dict[bytes, bytes] = {}  # filled up, it becomes the older one, so that frequent words stay
         self.older: dict[bytes, bytes] = {}
         self.size = self.tokenizer.get_vocab_size()
+        probe = "naïveté"
+        self.direct = self.letters(probe) == self.tokenizer.encode(probe, add_special_tokens=False).ids
         spread = np.arange(self.size, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
         self.bucket = (spread >> np.uint64(64 - 12)).astype(np.int64)
         self.rays = np.random.default_rng(seed).standard_normal((BUCKETS, DIMENSIONS)).astype(np.float32)
 
+    def letters(self, word: str) -> list[int]:
+        """Ids of a word of lower-case letters, which the tokenizer's normalizing and splitting would not change."""
+        written = word if word.isascii() else word.encode().decode("latin-1").translate(BYTE_LETTERS)
+        return [t.id for t in self.tokenizer.model.tokenize(written)]
+
     def encode(self, text: str | None) -> np.ndarray:
         """Ids of a text, followed by the end id."""
         data = (text or "").encode("utf-8", "replace")
@@ -99,7 +111,14 @@ class WordTokenizer:
                     self.words[w] = self.older[w]
                 else:
                     unknown.append(w)
-        for w, e in zip(unknown, self.tokenizer.encode_batch([w.decode() for w in unknown], add_special_tokens=False)):
+        rest = []
+        for w in unknown:
+            text = w.decode()
+            if self.direct and text.isalpha() and text.islower() and is_normalized("NFC", text):
+                self.words[w] = array("I", self.letters(text)).tobytes()
+            else:
+                rest.append((w, text))
+        for (w, _), e in zip(rest, self.tokenizer.encode_batch([t for _, t in rest], add_special_tokens=False)):
             self.words[w] = array("I", e.ids).tobytes()
         for w in marked:
             self.words[w] = self.words[w[:-1]] + self.words[w[-1:]]
