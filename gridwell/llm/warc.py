@@ -116,9 +116,15 @@ def write_archives(pages: DataFrame, path: str, min_revisit_bytes: int = 0, segm
                 records = [r for page in rows for r in page_records(page["serial"], page, date, segment_bytes)]
                 yield pa.RecordBatch.from_arrays([pa.array(records, pa.binary())], names=["value"])
 
-    (marked.mapInArrow(run, "value binary").select(F.col("value").cast("string"))
-     .write.option("lineSep", "\r\n\r\n").option("compression", "gzip")
-     .option("maxRecordsPerFile", records_per_file).text(path))
+    conf, rows_key = pages.sparkSession.conf, "spark.sql.execution.arrow.maxRecordsPerBatch"
+    usual = conf.get(rows_key)
+    conf.set(rows_key, "1000")  # whole pages travel to Python, so a batch of the usual size would take much memory
+    try:
+        (marked.mapInArrow(run, "value binary").select(F.col("value").cast("string"))
+         .write.option("lineSep", "\r\n\r\n").option("compression", "gzip")
+         .option("maxRecordsPerFile", records_per_file).text(path))
+    finally:
+        conf.set(rows_key, usual)
 
 
 def payload_of(block: bytes) -> tuple[dict[str, str], bytes]:
