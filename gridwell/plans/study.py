@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.ml.clustering import LDA
 from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridwell.functions.scalars import activity_of_folder, round_to_half, row_mean
@@ -306,16 +306,53 @@ def recording_quality_report(spark: SparkSession, folder: str) -> DataFrame:
         F.coalesce("upload_count", z).cast("long").alias("upload_count"))
 
 
+# ------------------------------------------------------------------- trips
+
+EARTH_RADIUS_M = 6_371_000.0
+TRACK_POINT_S = 15
+
+
+def location_trip_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Distance and speed of each recording from its location fixes.
+
+    The track has one mean point per 15 s, since the noise of single fixes
+    would make a person standing still seem to walk.
+    """
+    src = Study(spark, folder)
+    valid = ~F.isnan("time_s") & ~F.isnan("latitude") & ~F.isnan("longitude")
+    fixes = (src.tables.location_fixes.where(valid).distinct()
+             .join(phone.recording_lengths(src.good()), RECORDING).where(F.col("time_s") <= F.col("length_s")))
+    speed = F.when(~F.isnan("velocity"), F.col("velocity"))
+    speeds = fixes.groupBy(*RECORDING).agg(
+        F.count(F.lit(1)).alias("n_fixes"), F.avg(speed).alias("speed_mean"), F.stddev_pop(speed).alias("speed_std"),
+        F.median(speed).alias("speed_median"), F.max(speed).alias("speed_max"),
+        (F.count(speed) / F.count(F.lit(1))).alias("speed_share"))
+    points = fixes.groupBy(*RECORDING, F.floor(F.col("time_s") / TRACK_POINT_S).alias("slot")).agg(
+        F.radians(F.avg("latitude")).alias("lat"), F.radians(F.avg("longitude")).alias("lon"))
+    w = Window.partitionBy(*RECORDING).orderBy("slot")
+    lat, lon = F.lag("lat").over(w), F.lag("lon").over(w)
+    chord = (F.pow(F.sin((F.col("lat") - lat) / 2), 2)
+             + F.cos("lat") * F.cos(lat) * F.pow(F.sin((F.col("lon") - lon) / 2), 2))
+    hops = points.select(*RECORDING, (2 * EARTH_RADIUS_M * F.asin(F.sqrt(F.when(chord > 1, 1.0).otherwise(chord)))).alias("hop"))
+    lengths = hops.groupBy(*RECORDING).agg(F.coalesce(F.sum("hop"), F.lit(0.0)).alias("distance_m"))
+    return speeds.join(lengths, RECORDING).select(
+        *RECORDING, "n_fixes", "distance_m", "speed_mean", "speed_std", "speed_median", "speed_max", "speed_share")
+
+
 # ------------------------------------------------------------------- text
 
 TOKEN = r"[\p{L}\p{Nd}]+"
 
 
+def words(text: str) -> Column:
+    """Runs of letters or digits, lower-cased after splitting, since lower-casing can add marks that split a word."""
+    return F.transform(F.regexp_extract_all(text, F.lit(TOKEN), F.lit(0)), F.lower)
+
+
 def comment_terms(recordings: DataFrame) -> DataFrame:
     """(recording_id, term, tf) for the upload comments; tokens are lower-cased letter/digit runs."""
     docs = recordings.where(F.col("comment").isNotNull()).select("recording_id", "comment")
-    toks = docs.select("recording_id", F.explode(F.regexp_extract_all(
-        F.lower("comment"), F.lit(TOKEN), F.lit(0))).alias("term"))
+    toks = docs.select("recording_id", F.explode(words("comment")).alias("term"))
     return toks.groupBy("recording_id", "term").agg(F.count(F.lit(1)).alias("tf"))
 
 
@@ -335,7 +372,7 @@ def text_topics(spark: SparkSession, folder: str, k: int = 5, seed: int = 11) ->
     """Topic shares per upload comment from an online LDA over the comment terms."""
     rec = Tables(spark, folder).recordings
     docs = (rec.where(F.col("comment").isNotNull())
-            .select("recording_id", F.regexp_extract_all(F.lower("comment"), F.lit(TOKEN), F.lit(0)).alias("tokens"))
+            .select("recording_id", words("comment").alias("tokens"))
             .where(F.size("tokens") > 0))
     if docs.isEmpty():
         return spark.createDataFrame([], "recording_id bigint, topic int, share double")

@@ -72,6 +72,13 @@ SCHEMAS: dict[str, T.StructType] = {
         T.StructField("timestamps", T.LongType()),
         T.StructField("value", T.DoubleType()),
     ]),
+    "wearable_followup": T.StructType([
+        T.StructField("participant", T.StringType()),
+        T.StructField("device", T.StringType()),
+        T.StructField("sensor", T.StringType()),
+        T.StructField("timestamps", T.LongType()),
+        T.StructField("value", T.DoubleType()),
+    ]),
     "activity_labels": T.StructType([
         T.StructField("participant", T.StringType()),
         T.StructField("label_start", T.LongType()),

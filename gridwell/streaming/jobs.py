@@ -13,7 +13,7 @@ starting it again resumes where it left off; a job run with the
 * ``kalman_stream``: a causal local-level Kalman filter per participant in
   ``applyInPandasWithState``.  Rows wait in state until the watermark passes
   them, are then filtered in time order and emitted as final; rows not yet
-  final are emitted provisionally each batch and replaced by later batches.
+  final are emitted provisionally and again whenever a late row changes them.
 """
 
 from __future__ import annotations
@@ -135,12 +135,16 @@ def kalman_state_fn(q: float, r: float):
         else:
             started, level, var, done_ts, buf = False, 0.0, 0.0, None, []
         seen = {(t, None if n else v) for t, v, n in buf}
+        first_new = None
         for pdf in batches:
             for t, v in zip(pdf["timestamps"], pdf["value"]):
-                v = None if pd.isna(v) else float(v)
-                if (int(t), v) not in seen:
-                    seen.add((int(t), v))
-                    buf.append((int(t), 0.0 if v is None else v, v is None))
+                t, v = int(t), None if pd.isna(v) else float(v)
+                # What came before the held rows is final: a row from then is a repeat or later than ``hold``.
+                if (t, v) in seen or (done_ts is not None and t <= done_ts):
+                    continue
+                seen.add((t, v))
+                buf.append((t, 0.0 if v is None else v, v is None))
+                first_new = t if first_new is None else min(first_new, t)
         buf.sort(key=lambda b: (b[0], b[2], b[1]))
         wm_ns = max(0, state.getCurrentWatermarkMs()) * 1_000_000
         out = []
@@ -157,7 +161,8 @@ def kalman_state_fn(q: float, r: float):
         for t, v, is_null in kept:
             val = None if is_null else v
             p_level, p_var, p_started, emit = _kalman_step(p_level, p_var, p_started, val, q, r)
-            out.append((key[0], t, val, emit, False))
+            if first_new is not None and t >= first_new:
+                out.append((key[0], t, val, emit, False))
         state.update((started, float(level), float(var), done_ts, [b[0] for b in kept], [b[1] for b in kept],
                       [b[2] for b in kept]))
         yield pd.DataFrame(out, columns=["participant", "timestamps", "value", "hr_kalman", "final"])
@@ -166,8 +171,12 @@ def kalman_state_fn(q: float, r: float):
 
 
 def kalman_stream(spark: SparkSession, source: str, out: str, q: float = 1.0, r: float = 16.0,
-                  hold: str = "10 minutes", pattern: str | None = None, max_files: int = 1) -> None:
-    """Smooth heart rate per participant as readings arrive; rows later than ``hold`` are not expected."""
+                  hold: str = "1 day", pattern: str | None = None, max_files: int = 1) -> None:
+    """Smooth heart rate per participant as readings arrive.
+
+    Readings are held for ``hold``, so late ones are placed by their time and
+    repeats count once; readings that arrive later than that change nothing.
+    """
     raw = _source(spark, "wearable_readings", source, pattern, max_files)
     hr = (raw.where(F.col("sensor") == "heart_rate")
           .withColumn("event_time", F.timestamp_micros(F.expr("timestamps div 1000")))

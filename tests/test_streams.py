@@ -69,6 +69,23 @@ def test_kalman_stream_matches_definition_with_late_rows(spark, small, tmp_path)
         assert (want is None and pd.isna(row.hr_kalman)) or abs(row.hr_kalman - want) < 1e-9
 
 
+def test_kalman_stream_counts_repeats_and_late_rows_once(spark, tmp_path):
+    start, step = 1_772_409_600_000_000_000, 60_000_000_000
+    rows = pd.DataFrame({"participant": "p", "device": "smartwatch", "sensor": "heart_rate",
+                         "timestamps": [start + i * step for i in range(90)],
+                         "value": [60.0 + i % 7 for i in range(90)]})
+    src, out = str(tmp_path / "landing"), str(tmp_path / "out")
+    order = [*range(0, 20), *range(21, 90)]
+    land(rows.iloc[order], "wearable_readings", src, 3)
+    jobs.kalman_stream(spark, src, out)
+    land(rows.iloc[[20, 3]], "wearable_readings", src, 2, start=3)
+    jobs.kalman_stream(spark, src, out)
+    got = jobs.latest_per_key(spark, out, ["participant", "timestamps", "value"]).collect()
+    ref = kalman_reference(rows[["participant", "timestamps", "value"]])
+    assert {(r.participant, r.timestamps, r.value): round(r.hr_kalman, 9) for r in got} \
+        == {k: round(v, 9) for k, v in ref.items()}
+
+
 def test_resample_stream_reads_a_folder_of_files_and_keeps_window_edges(spark, tmp_path):
     step = 250_000_000
     start = 1_772_409_600_000_000_000
