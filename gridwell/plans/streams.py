@@ -35,6 +35,4 @@ def stream_kalman_heart_rate(spark: SparkSession, folder: str, out_dir: str | No
     configure(spark)
     out = out_dir or scratch_dir(spark, "kalman_stream")
     jobs.kalman_stream(spark, folder, out, pattern="wearable_readings.parquet")
-    keys = ["participant", "timestamps", "value"]
-    latest = jobs.latest_per_key(spark, out, keys)
-    return latest.select("participant", "timestamps", "value", "hr_kalman")
+    return jobs.read_smoothed(spark, out)

@@ -24,10 +24,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from gridwell.functions.scalars import clean_double
+from gridwell.operators.grid import floor_div
+from gridwell.operators.kalman import kalman_levels
+from gridwell.operators.series import POS, with_positions
 from gridwell.sources import phone
 from gridwell.sources.tables import SCHEMAS
 
 BATCH = "batch_id"
+DAY_NS = 86_400_000_000_000
 
 
 def _source(spark: SparkSession, name: str, source: str, pattern: str | None, max_files: int):
@@ -135,19 +139,20 @@ def kalman_state_fn(q: float, r: float):
         else:
             started, level, var, done_ts, buf = False, 0.0, 0.0, None, []
         seen = {(t, None if n else v) for t, v, n in buf}
-        first_new = None
+        first_new, out = None, []
         for pdf in batches:
             for t, v in zip(pdf["timestamps"], pdf["value"]):
                 t, v = int(t), None if pd.isna(v) else float(v)
-                # What came before the held rows is final: a row from then is a repeat or later than ``hold``.
-                if (t, v) in seen or (done_ts is not None and t <= done_ts):
+                if (t, v) in seen:
+                    continue
+                if done_ts is not None and t <= done_ts:
+                    out.append((key[0], t, v, None, None))
                     continue
                 seen.add((t, v))
                 buf.append((t, 0.0 if v is None else v, v is None))
                 first_new = t if first_new is None else min(first_new, t)
         buf.sort(key=lambda b: (b[0], b[2], b[1]))
         wm_ns = max(0, state.getCurrentWatermarkMs()) * 1_000_000
-        out = []
         kept = []
         for t, v, is_null in buf:
             val = None if is_null else v
@@ -175,7 +180,8 @@ def kalman_stream(spark: SparkSession, source: str, out: str, q: float = 1.0, r:
     """Smooth heart rate per participant as readings arrive.
 
     Readings are held for ``hold``, so late ones are placed by their time and
-    repeats count once; readings that arrive later than that change nothing.
+    repeats count once.  Readings that arrive later than that are stored with
+    ``final`` NULL; ``read_smoothed`` places them.
     """
     raw = _source(spark, "wearable_readings", source, pattern, max_files)
     hr = (raw.where(F.col("sensor") == "heart_rate")
@@ -186,3 +192,20 @@ def kalman_stream(spark: SparkSession, source: str, out: str, q: float = 1.0, r:
         kalman_state_fn(q, r), KALMAN_OUT, KALMAN_STATE, "update", GroupStateTimeout.NoTimeout)
     _run(smoothed.writeStream.outputMode("update").foreachBatch(_upsert_batches(out))
          .option("checkpointLocation", f"{out}/checkpoint"))
+
+
+def read_smoothed(spark: SparkSession, out: str, q: float = 1.0, r: float = 16.0) -> DataFrame:
+    """Every distinct reading with its level, from the output of ``kalman_stream`` with the same ``q`` and ``r``.
+
+    Participants with readings that came after their time was final are
+    filtered again from the stored readings.
+    """
+    columns = ["participant", "timestamps", "value", "hr_kalman"]
+    rows = latest_per_key(spark, out, columns[:3])
+    late = spark.read.parquet(f"{out}/batches").where(F.col("final").isNull()).select("participant").distinct()
+    again = with_positions(rows.join(late, "participant", "left_semi").drop("hr_kalman"), ["participant"],
+                           [F.col("timestamps"), F.col("value").asc_nulls_last()],
+                           floor_div("timestamps", DAY_NS))
+    levels = kalman_levels(again, ["participant"], ["value"], q, r, step=POS)
+    placed = again.join(levels, ["participant", POS]).withColumnRenamed("value_kalman", "hr_kalman")
+    return rows.join(late, "participant", "left_anti").select(*columns).unionByName(placed.select(*columns))

@@ -4,6 +4,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 from gridwell.plans import study
 from gridwell.sources.catalog import study_sensors
@@ -60,7 +61,7 @@ def test_kalman_stream_matches_definition_with_late_rows(spark, small, tmp_path)
     src, out = str(tmp_path / "landing"), str(tmp_path / "out")
     land(raw, "wearable_readings", src, 4)
     jobs.kalman_stream(spark, src, out)
-    got = jobs.latest_per_key(spark, out, ["participant", "timestamps", "value"]).toPandas()
+    got = jobs.read_smoothed(spark, out).toPandas()
     ref = kalman_reference(raw[raw.sensor == "heart_rate"][["participant", "timestamps", "value"]])
     assert len(got) == len(ref)
     for _, row in got.iterrows():
@@ -69,7 +70,8 @@ def test_kalman_stream_matches_definition_with_late_rows(spark, small, tmp_path)
         assert (want is None and pd.isna(row.hr_kalman)) or abs(row.hr_kalman - want) < 1e-9
 
 
-def test_kalman_stream_counts_repeats_and_late_rows_once(spark, tmp_path):
+@pytest.mark.parametrize("hold", ["1 day", "5 minutes"])
+def test_kalman_stream_counts_repeats_and_late_rows_once(spark, tmp_path, hold):
     start, step = 1_772_409_600_000_000_000, 60_000_000_000
     rows = pd.DataFrame({"participant": "p", "device": "smartwatch", "sensor": "heart_rate",
                          "timestamps": [start + i * step for i in range(90)],
@@ -77,11 +79,12 @@ def test_kalman_stream_counts_repeats_and_late_rows_once(spark, tmp_path):
     src, out = str(tmp_path / "landing"), str(tmp_path / "out")
     order = [*range(0, 20), *range(21, 90)]
     land(rows.iloc[order], "wearable_readings", src, 3)
-    jobs.kalman_stream(spark, src, out)
+    jobs.kalman_stream(spark, src, out, hold=hold)
     land(rows.iloc[[20, 3]], "wearable_readings", src, 2, start=3)
-    jobs.kalman_stream(spark, src, out)
-    got = jobs.latest_per_key(spark, out, ["participant", "timestamps", "value"]).collect()
+    jobs.kalman_stream(spark, src, out, hold=hold)
+    got = jobs.read_smoothed(spark, out).collect()
     ref = kalman_reference(rows[["participant", "timestamps", "value"]])
+    assert len(got) == len(ref)
     assert {(r.participant, r.timestamps, r.value): round(r.hr_kalman, 9) for r in got} \
         == {k: round(v, 9) for k, v in ref.items()}
 
