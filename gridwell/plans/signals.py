@@ -24,7 +24,7 @@ from gridwell.operators.filters import lowpass
 from gridwell.operators.impute import interpolate
 from gridwell.operators.patterns import pattern_flags, pattern_names
 from gridwell.operators.series import POS, framed, originals
-from gridwell.operators.windows import frame_arrays, rolling, stride
+from gridwell.operators.windows import frame_arrays, stride, strided_windows
 from gridwell.plans.common import FINE_MS, Wearable
 from gridwell.plans.study import Study, phone_grid
 from gridwell.plans.wearable_grid import masked_grid
@@ -242,9 +242,8 @@ def phone_window_features(spark: SparkSession, folder: str, s: int = 36, out_dir
     src = Study(spark, folder)
     clean = cleaned_study_grid(src)
     periodic = [f"{c}_lowpass" for c in periodic_channels(study_channels(src))]
-    feats = rolling(clean, ["_series"], periodic, 120)
-    framed_rows = frame_arrays(feats, ["_series"], periodic, 20)
-    kept = spectral.with_amplitudes(stride(framed_rows, s), [f"{c}_frame" for c in periodic], 20)
+    windows = strided_windows(clean, ["_series"], periodic, s, 120, 20)
+    kept = spectral.with_amplitudes(windows, [f"{c}_frame" for c in periodic], 20)
     out = kept.select(*[c for c in kept.columns if not c.endswith("_amplitudes") and c not in ("_series", POS)],
                       *spectra_columns(kept, periodic, 20, STUDY_FS))
     path = out_dir or scratch_dir(spark, "phone_features")

@@ -8,7 +8,8 @@ from gridwell.operators import spectral
 from gridwell.operators.impute import interpolate
 from gridwell.operators.patterns import pattern_flags, pattern_names
 from gridwell.operators.series import with_positions
-from gridwell.operators.windows import rolling
+from gridwell.operators.windows import frame_arrays, rolling, stride, strided_windows
+from gridwell.plans.comparisons import nb_forward_selection
 
 
 def test_interpolation_example_and_edges(spark):
@@ -104,3 +105,42 @@ def test_amplitudes_match_the_definition(spark):
     for i in (0, 4):
         assert got[i] == pytest.approx(np.abs(turn @ np.array(windows[i])).tolist())
     assert [got[i] for i in (1, 2, 3)] == [None] * 3
+
+
+@pytest.mark.parametrize("s", [4, 15])
+def test_strided_windows_equal_windows_of_all_rows(spark, s):
+    rng = np.random.default_rng(11)
+    rows = [("p", i, None if rng.random() < 0.2 else float(rng.normal()), float(i)) for i in range(100)]
+    df = spark.createDataFrame(rows, "participant string, pos long, v double, w double")
+    got = strided_windows(df, ["participant"], ["v", "w"], s, 12, 5)
+    want = stride(frame_arrays(rolling(df, ["participant"], ["v", "w"], 12), ["participant"], ["v", "w"], 5), s)
+    assert got.count() == want.count() == -(-100 // s)
+    a, b = (d.select(sorted(want.columns)).orderBy("pos").collect() for d in (got, want))
+    for x, y in zip(a, b):
+        for c in want.columns:
+            assert x[c] == (pytest.approx(y[c]) if isinstance(y[c], float) else y[c]), c
+
+
+def test_forward_selection_matches_naive_bayes_on_each_subset(spark):
+    rng = np.random.default_rng(2)
+    label = rng.integers(0, 3, 300)
+    x = rng.normal(size=(300, 4)) + np.outer(label, [0.2, 1.5, 0.0, 0.8])
+    test = np.arange(300) % 3 == 0
+    names = ["a", "b", "c", "d"]
+    rows = [("xyz"[k], "test" if t else "train", *map(float, v)) for k, t, v in zip(label, test, x)]
+    df = spark.createDataFrame(rows, "label string, split string, a double, b double, c double, d double")
+
+    def accuracy(cols):
+        scores = []
+        for k in range(3):
+            own = x[~test & (label == k)][:, cols]
+            scores.append(np.log(len(own)) - (np.log(own.std(axis=0)) + (x[test][:, cols] - own.mean(axis=0)) ** 2
+                                              / (2 * own.var(axis=0))).sum(axis=1))
+        return (np.argmax(scores, axis=0) == label[test]).mean()
+
+    chosen = []
+    for step, name, got in nb_forward_selection(df, names, 4):
+        best = max((i for i in range(4) if i not in chosen), key=lambda i: (accuracy([*chosen, i]), -i))
+        chosen.append(best)
+        assert (step, name, got) == (len(chosen), names[best], pytest.approx(accuracy(chosen)))
+    assert len(chosen) == 4
