@@ -45,15 +45,15 @@ def test_row_mean_and_length_skip_missing(spark):
 def test_spectrum_of_planted_sine(spark):
     ws, fs = 40, 4.0
     x = [math.sin(2 * math.pi * 0.5 * j / fs) for j in range(ws)]
-    df = spark.createDataFrame([(x,)], "w array<double>")
-    amps = df.select(spectral.amplitudes(F.col("w"), ws).alias("a")).first()["a"]
+    df = spectral.with_amplitudes(spark.createDataFrame([(x,)], "w_frame array<double>"), ["w_frame"], ws)
+    amps = df.first()["w_amplitudes"]
     ref = np.abs(np.fft.rfft(np.array(x)))
     assert np.allclose(amps, ref, atol=1e-9)
     assert amps[5] == pytest.approx(ws / 2)
     freqs = spectral.frequencies(ws, fs)
-    row = df.select(spectral.amplitudes(F.col("w"), ws).alias("a")).select(
+    row = df.select(F.col("w_amplitudes").alias("a")).select(
         spectral.max_frequency(F.col("a"), freqs).alias("f"), spectral.spectral_entropy(F.col("a")).alias("e")).first()
     assert row["f"] == pytest.approx(0.5)
     assert row["e"] == pytest.approx(0.0, abs=1e-9)
-    with_null = spark.createDataFrame([([1.0] * 39 + [None],)], "w array<double>")
-    assert with_null.select(spectral.amplitudes(F.col("w"), ws)).first()[0] is None
+    with_null = spark.createDataFrame([([1.0] * 39 + [None],)], "w_frame array<double>")
+    assert spectral.with_amplitudes(with_null, ["w_frame"], ws).first()["w_amplitudes"] is None
