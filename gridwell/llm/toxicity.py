@@ -16,7 +16,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -37,12 +36,14 @@ BYTE_SYMBOL[ord("a"):ord("z") + 1] = BYTE_SYMBOL[ord("A"):ord("Z") + 1] = np.ara
 BYTE_SYMBOL[0xC3:] = 27
 
 SPACED = re.compile(rf"(?<![^\W_])[^\W\d_{SIGNS}](?:[ .\-_*][^\W_]|[ .\-_*][{SIGNS}]){{3,}}(?![^\W_])")
-STRETCHED = re.compile(r"\w*([^\W\d_])\1\1\w*")
-LEET = re.compile(rf"[\w{SIGNS}]*(?:[{SIGNS}](?=[^\W\d_])|(?<=[^\W\d_])[0-9])[\w{SIGNS}]*")
+STRETCHED = re.compile(r"(?<!\w)\w*([^\W\d_])(?i:\1\1)\w*")
+LEET = re.compile(rf"(?<![\w{SIGNS}])[\w{SIGNS}]*(?:[{SIGNS}](?=[^\W\d_])|(?<=[^\W\d_])[0-9])[\w{SIGNS}]*")
 TRIPLE = re.compile(r"([^\W\d_])\1\1")
 GAPS = re.compile(r"[ .\-_*]")
 NOT_WORD = re.compile(r"[\W_]+")
 LONGEST_READING = 64
+MARKED_TOGETHER = 256  # texts whose characters are held as numbers at a time
+COUNTED_TOGETHER = 1 << 20  # letters counted at a time, which bounds a task's memory
 
 
 def symbol(ch: str) -> int:
@@ -121,32 +122,30 @@ class CharModel:
 
 SIGNED, STRETCH, SPACING = 1, 2, 4
 
-
-def disguise_marks(array: pa.Array) -> np.ndarray:
-    """Per text, which disguises may occur: signs among letters, a tripled letter, four spaced characters."""
-    starts = np.frombuffer(array.buffers()[1], np.int32, len(array) + 1, array.offset * 4).astype(np.int64)
-    if starts[0] == starts[-1]:
-        return np.zeros(len(array), np.uint8)
-    b = np.frombuffer(array.buffers()[2], np.uint8, starts[-1] - starts[0], starts[0])
-    starts = starts - starts[0]
-    letter = BYTE_SYMBOL[b] > 0
-    sign = np.zeros(256, bool)
-    sign[[ord(x) for x in LOOKALIKES if ord(x) < 128] + [0xE2]] = True
-    digit = (b >= 48) & (b <= 57)
-    # Continuation bytes are left out for spacing, so that an accented letter counts as one character.
-    whole = np.flatnonzero((b & 0xC0) != 0x80)
-    gap = np.isin(b[whole], np.frombuffer(b" .-_*", np.uint8))
+# What a lower-cased character may be in a disguise, by code point; beyond ASCII all but lookalikes count as letters.
+LETTER, DIGIT, SIGN, GAP = 1, 2, 4, 8
+KIND = np.full(0x110000, LETTER, dtype=np.uint8)
+KIND[:128] = 0
+KIND[ord("a"):ord("z") + 1] = LETTER
+KIND[[ord(x) for x in LOOKALIKES]] = SIGN
+KIND[ord("0"):ord("9") + 1] |= DIGIT
+KIND[[ord(x) for x in " .-_*"]] = GAP
+
+
+def disguise_marks(texts: list[str]) -> np.ndarray:
+    """Per lower-cased text, which disguises may occur: signs among letters, a tripled letter, four spaced characters."""
+    ends = np.cumsum([len(t) + 1 for t in texts])
+    chars = np.frombuffer("\n".join([*texts, ""]).encode("utf-32-le"), np.uint32)
+    kind = KIND[chars]
+    letter, sign, digit, gap = ((kind & k) > 0 for k in (LETTER, SIGN, DIGIT, GAP))
+    signed = (sign[:-1] & letter[1:]) | (letter[:-1] & digit[1:])
+    same = chars[1:] == chars[:-1]
+    triple = letter[2:] & same[1:] & same[:-1]
     spaced = gap[1:-5] & gap[3:-3] & gap[5:-1] & ~(gap[:-6] | gap[2:-4] | gap[4:-2] | gap[6:])
-
-    def texts_with(positions: np.ndarray) -> np.ndarray:
-        hit = np.zeros(len(array), bool)
-        hit[np.searchsorted(starts, positions, side="right") - 1] = True
-        return hit
-
-    signed = np.concatenate([np.flatnonzero(sign[b[:-1]] & letter[1:]), np.flatnonzero(digit[1:] & letter[:-1])])
-    triple = np.flatnonzero(letter[2:] & (b[2:] == b[1:-1]) & (b[1:-1] == b[:-2]))
-    return (SIGNED * texts_with(signed) + STRETCH * texts_with(triple)
-            + SPACING * texts_with(whole[:-6][spaced] if len(whole) > 6 else whole[:0])).astype(np.uint8)
+    marks = np.zeros(len(texts), np.uint8)
+    for mark, hits in ((SIGNED, signed), (STRETCH, triple), (SPACING, spaced)):
+        marks[np.unique(np.searchsorted(ends, np.flatnonzero(hits), side="right"))] |= mark
+    return marks
 
 
 class ToxicityScorer:
@@ -176,28 +175,25 @@ class ToxicityScorer:
         return self._read[span]
 
     def toxic_words_in(self, text: str, marks: int) -> set[str]:
-        """The learned words that the restored text holds; ``marks`` says which disguises to look for."""
-        tokens = set(text.lower().split())
-        odd = [w for w in tokens if not w.isalpha()]
-        found = self._vocabulary.intersection(tokens)
-        pieces = [NOT_WORD.sub(" ", " ".join(odd))]
-        if marks & SIGNED:
-            pieces += [LEET.sub(self._reading, w) for w in odd]
-        if marks & STRETCH:
-            pieces += [self._reading(m) for m in STRETCHED.finditer(" ".join(w for w in tokens if TRIPLE.search(w)))]
+        """The learned words that a lower-cased text holds, as written or restored; ``marks`` says which disguises to look for."""
+        tokens = set(text.split())
         if marks & SPACING:
-            pieces += [self._reading(m) for m in SPACED.finditer(text)]
-        return found | self._vocabulary.intersection(NOT_WORD.sub(" ", " ".join(pieces)).split())
+            tokens.update(SPACED.sub(self._reading, text).split())
+        odd = [w for w in tokens if not w.isalpha()]
+        read = [LEET.sub(self._reading, w) for w in odd] if marks & (SIGNED | SPACING) else []
+        # Signs can stand for the letters of a stretched word, so what was read is looked at again.
+        stretched = [w for w in (*(tokens if marks & (STRETCH | SPACING) else ()), *read) if TRIPLE.search(w)]
+        pieces = [*odd, *read, *(STRETCHED.sub(self._reading, w) for w in stretched)]
+        return self._vocabulary.intersection(tokens) | self._vocabulary.intersection(NOT_WORD.sub(" ", " ".join(pieces)).split())
 
     def features(self, array: pa.Array) -> np.ndarray:
         """Per text: summed weight of its distinct toxic words, and their number."""
-        if isinstance(array, pa.ChunkedArray):
-            array = array.combine_chunks()
-        array = pc.fill_null(array, "")
         out = np.zeros((len(array), 2))
-        for k, (text, marks) in enumerate(zip(array.to_pylist(), disguise_marks(array).tolist())):
-            if found := self.toxic_words_in(text, marks):
-                out[k] = sum(sorted(self.words[w] for w in found)) / 10, min(len(found), 5)
+        for begin in range(0, len(array), MARKED_TOGETHER):
+            texts = [(t or "").lower() for t in array[begin:begin + MARKED_TOGETHER].to_pylist()]
+            for k, (text, marks) in enumerate(zip(texts, disguise_marks(texts).tolist()), begin):
+                if found := self.toxic_words_in(text, marks):
+                    out[k] = sum(sorted(self.words[w] for w in found)) / 10, min(len(found), 5)
         return out
 
     def scores(self, array: pa.Array) -> np.ndarray:
@@ -216,8 +212,10 @@ def letter_counts(docs: DataFrame) -> np.ndarray:
             if ends[0] == ends[-1]:
                 continue
             b = np.frombuffer(array.buffers()[2], np.uint8, ends[-1] - ends[0], ends[0])
-            s = BYTE_SYMBOL[b[(b & 0xC0) != 0x80]].astype(np.int32)
-            total += np.bincount((s[:-2] * SYMBOLS + s[1:-1]) * SYMBOLS + s[2:], minlength=SYMBOLS ** 3)
+            symbols = BYTE_SYMBOL[b[(b & 0xC0) != 0x80]]
+            for begin in range(0, len(symbols), COUNTED_TOGETHER):
+                s = symbols[begin:begin + COUNTED_TOGETHER + 2].astype(np.int32)
+                total += np.bincount((s[:-2] * SYMBOLS + s[1:-1]) * SYMBOLS + s[2:], minlength=SYMBOLS ** 3)
         seen = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(seen.astype(np.int32)), pa.array(total[seen])], names=["code", "n"])
 
