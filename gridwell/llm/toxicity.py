@@ -35,10 +35,13 @@ BYTE_SYMBOL = np.zeros(256, dtype=np.uint8)
 BYTE_SYMBOL[ord("a"):ord("z") + 1] = BYTE_SYMBOL[ord("A"):ord("Z") + 1] = np.arange(1, 27)
 BYTE_SYMBOL[0xC3:] = 27
 
-SPACED = re.compile(rf"(?<![^\W_])[^\W\d_{SIGNS}](?:[ .\-_*][^\W_]|[ .\-_*][{SIGNS}]){{3,}}(?![^\W_])")
+SPACED = re.compile(rf"(?<![^\W_])(?:[^\W_]|[{SIGNS}])(?:[ .\-_*][^\W_]|[ .\-_*][{SIGNS}]){{3,}}(?![^\W_])")
 STRETCHED = re.compile(r"(?<!\w)\w*([^\W\d_])(?i:\1\1)\w*")
 LEET = re.compile(rf"(?<![\w{SIGNS}])[\w{SIGNS}]*(?:[{SIGNS}](?=[^\W\d_])|(?<=[^\W\d_])[0-9])[\w{SIGNS}]*")
 TRIPLE = re.compile(r"([^\W\d_])\1\1")
+REPEATS = re.compile(r"(.)\1+")
+LETTERS = re.compile(r"[^\W\d_]")
+DIGIT_EDGE = re.compile(r"(?<=\d)(?=[^\W\d_])|(?<=[^\W\d_])(?=\d)")
 GAPS = re.compile(r"[ .\-_*]")
 NOT_WORD = re.compile(r"[\W_]+")
 LONGEST_READING = 64
@@ -68,7 +71,10 @@ def lattice(span: str) -> list[list[tuple[str, float]]]:
                 steps.append([(ch, 0.5), (ch * 2, 0.7)])
             else:
                 plain = [(ch, 0.0 if ch.isalpha() else 1.0 if ch in "!(+|" else 4.0)]
-                steps += [plain + readings] * run
+                if run > 2:
+                    steps.append(plain + [(x * n, 0.5 * n) for x, _ in readings for n in (1, 2)])
+                else:
+                    steps += [plain + readings] * run
             i += run
     return steps
 
@@ -154,6 +160,7 @@ class ToxicityScorer:
     def __init__(self, words: dict[str, float], letters: CharModel, weights: np.ndarray | None = None):
         self.words, self.letters, self.weights = words, letters, weights
         self._vocabulary, self._read = frozenset(words), {}
+        self._longest = max(map(len, words), default=0)
 
     def __getstate__(self):
         return {**self.__dict__, "_read": {}}
@@ -166,14 +173,27 @@ class ToxicityScorer:
 
     def _reading(self, match: re.Match) -> str:
         span = match.group()
-        if len(span) > LONGEST_READING and not SPACED.fullmatch(span):
+        if match.re is SPACED:
+            if not LETTERS.search(span):
+                return span  # a row of numbers
+        elif len(span) > LONGEST_READING and len(REPEATS.sub(r"\1", span.lower())) > LONGEST_READING:
             return span  # keys and hashes: longer than any word
         if span not in self._read:
             if len(self._read) > 100_000:
                 self._read.clear()
-            self._read[span] = self.letters.read(span)
+            self._read[span] = self._spaced_reading(span) if match.re is SPACED else self.letters.read(span)
         return self._read[span]
 
+    def _spaced_reading(self, span: str) -> str:
+        """The reading of spaced characters, whose first signs are letters only if a learned word begins there."""
+        letter = LETTERS.search(span).start()
+        for start in range(max(0, letter - 2 * self._longest), letter + 1, 2):
+            # Digits that stay digits are not part of the word beside them.
+            reading = DIGIT_EDGE.sub(" ", self.letters.read(span[start:]))
+            if not self._vocabulary.isdisjoint(NOT_WORD.sub(" ", reading).split()):
+                break
+        return span[:start] + reading
+
     def toxic_words_in(self, text: str, marks: int) -> set[str]:
         """The learned words that a lower-cased text holds, as written or restored; ``marks`` says which disguises to look for."""
         tokens = set(text.split())
