@@ -37,7 +37,29 @@ HEX_KEY = r"\b(?=[0-9]*[a-f])(?=[a-f]*[0-9])[0-9a-f]{32,64}\b"
 NETWORK = r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\d.]*\d)"
 CARD = r"(?<!\d)\d(?:[ -]?\d){12,18}(?!\d)"
 ACCOUNT = r"\b[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?\b"
-PHONE = r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|(?<!\d)\d{2,4}[ .-])\d{3}[ .-]?\d{4}(?!\d)"
+# Country codes; none is the beginning of another.
+COUNTRY = r"(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[2-9]\d\d)"
+ABROAD = r"(?:\+|(?<![\w.])00)"
+# A national number is no part of a longer number, of a word or of a path.
+ALONE, ENDED = r"(?<!\w)(?<!\d[.,-]|[a-z]/)", r"(?!\w|[.,-]\d)"
+FRENCH = "|".join(rf"(?:{gap}\d\d){{4}}" for gap in ("", " ", "[.]", "-"))
+PHONES = [
+    # International numbers: of known length in North America, France and Spain, then an area code and one or more groups.
+    rf"{ABROAD}1[ .-]?(?:\(\d{{3}}\)|\d{{3}})[ .-]?\d{{3}}[ .-]?\d{{4}}(?!\d)",
+    rf"{ABROAD}3[34][ .-]?(?:\(0\) ?)?\d(?:[ .-]?\d){{8}}(?!\d)",
+    rf"{ABROAD}{COUNTRY}[ .-]?(?:\(0\) ?)?(?:\(\d{{1,4}}\)|\d{{1,4}})[ ./-]?\d{{5,10}}(?!\d)",
+    rf"{ABROAD}{COUNTRY}[ .-]?(?:\(0\) ?)?(?:\(\d{{1,4}}\)[ .-]?)?\d(?:[ ./-]?\d){{5,11}}(?!\d)",
+    # National numbers: French, German, Spanish, North American.
+    rf"{ALONE}0[1-9](?:{FRENCH}){ENDED}",
+    rf"(?:\(0[1-9]\d{{1,3}}\) ?|{ALONE}0[1-9]\d{{1,3}}(?: ?[/-] ?| ))(?:\d{{5,9}}|\d(?:[ -]?\d){{4,8}}){ENDED}",
+    rf"{ALONE}0[1-9]\d{{8,10}}{ENDED}",
+    rf"{ALONE}(?:[6-9]\d{{8}}|[6-9]\d\d[ -]\d{{3}}[ -]\d{{3}}|[6-9]\d\d(?:[ -]\d\d){{3}}|[89]\d[ -]\d{{3}}(?:[ -]\d\d){{2}}){ENDED}",
+    rf"{ALONE}1?[2-9]\d\d[2-9]\d{{6}}{ENDED}",
+    r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|(?<!\d)\d{2,4}[ .-])\d{3}[ .-]?\d{4}(?!\d)",
+]
+# What stands before the number that is the same from home and abroad.
+DIALLED_FIRST = rf"^(?:(?:\+|00){COUNTRY}(?:[ .-]?\(0\))?|1(?=(?:\D*\d){{10}}$)|\(?0)"
+PHONE = "|".join(PHONES)
 SOCIAL = r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])"
 PERSON = (rf"\b(?:{TITLES})\.?\s\p{{Lu}}\p{{Ll}}+(?:\s\p{{Lu}}\p{{Ll}}+)?"
           rf"|\b(?:{'|'.join(n for names in GIVEN_NAMES for n in names)})\s\p{{Lu}}\p{{Ll}}+\b")
@@ -169,13 +191,14 @@ def surrogate(entity: Column, key: str) -> Column:
     """The surrogate of one entity.
 
     Mail addresses move to the reserved top-level domain ``example``, behind
-    their own, so that none belongs to anybody.  Phone numbers keep all but
-    their last ten digits.
+    their own, so that none belongs to anybody.  Phone numbers keep their
+    country code or leading zero, so that a number written with either gets the
+    same digits.
     """
     domain = F.regexp_extract(entity, r"\.[^.@]+$", 0)
     address = F.concat(masked(F.substr(entity, F.lit(1), F.length(entity) - F.length(domain)), key), domain, F.lit(".example"))
-    phone = let(F.regexp_extract(entity, r"(?:\d\D*){1,10}$", 0), lambda national: F.concat(
-        F.substr(entity, F.lit(1), F.length(entity) - F.length(national)), masked(national, key)))
+    phone = let(F.regexp_extract(entity, DIALLED_FIRST, 0), lambda first: F.concat(
+        first, masked(F.substr(entity, F.length(first) + 1, F.length(entity)), key)))
 
     return let(kind_of(entity), lambda kind: F.when(kind == "address", address)
                .when(kind == "network", network_surrogate(entity, key)).when(kind == "card", card_surrogate(entity, key))

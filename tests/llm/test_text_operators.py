@@ -159,6 +159,26 @@ def test_surrogates_keep_kind_format_and_identity(spark):
     assert surrogate_collisions(many, "k").count() == 0
 
 
+def test_phone_numbers_of_the_corpus_languages_are_replaced(spark):
+    # Made-up numbers; those of one row are one number written in several ways.
+    rows = [["+14155550123", "4155550123", "+1 (415) 555-0123", "14155550123", "415-555-0123"],
+            ["+33 6 12 34 56 78", "06 12 34 56 78", "06.12.34.56.78", "0612345678", "+33612345678", "+33 (0)6 12 34 56 78"],
+            ["+49 30 12345678", "030 12345678", "030/12345678", "(030) 12345678", "03012345678", "+49 30 1234 5678"],
+            ["+34 612 345 678", "612 345 678", "612345678", "612 34 56 78", "+34612345678"],
+            ["+34 91 123 45 67", "91 123 45 67"], ["+44 20 7946 0958", "+442079460958", "020 7946 0958"]]
+    numbers = [(i, n) for i, row in enumerate(rows) for n in row]
+    docs = spark.createDataFrame([(k, f"Tel. {n}, 20 min") for k, (_, n) in enumerate(numbers)], "doc_id long, text string")
+    same = {}
+    for (i, n), r in zip(numbers, replace_private(docs, "k").orderBy("doc_id").collect()):
+        new = r.text.removeprefix("Tel. ").removesuffix(", 20 min")
+        assert new != n and [c for c in new if not c.isdigit()] == [c for c in n if not c.isdigit()], (n, r.text)
+        same.setdefault(i, set()).add("".join(filter(str.isdigit, new))[-9:])
+    assert all(len(digits) == 1 for digits in same.values()), same
+    others = ["on 05-06-2020 12:30", "05.06.2020 12:30", "it cost 1234567 or 1,234,567.89", "0.612345678", "since 1700000000", "a612345678b"]
+    docs = spark.createDataFrame(list(enumerate(others)), "doc_id long, text string")
+    assert [r.text for r in replace_private(docs, "k").orderBy("doc_id").collect()] == others
+
+
 def test_urls_follow_the_longest_rule(spark):
     rules = [Rule("allow", "org", "/"), Rule("block", "bad.org", "/x/")]
     urls = {"http://A.bad.ORG/x/1?q": "bad.org/x/", "https://bad.org/y": "org/", "http://notbad.org/x/": "org/",
