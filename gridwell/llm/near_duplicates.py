@@ -22,6 +22,7 @@ from gridwell.session import configure, scratch_dir
 SAMPLES, ROWS, BANDS = 32, 4, 24
 SHINGLE_WORDS = 5
 RAREST = 1000  # shingles in fewer than one of so many documents all count as equally rare
+GROUP_BITS = 20  # items are first counted in so many groups, as a power of two
 SLICE_BYTES = 1 << 20
 BLOCK = 200  # texts of one bucket that are compared as one matrix
 
@@ -158,40 +159,52 @@ def item_chunks(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[tuple[
         yield np.concatenate(held), len(held)
 
 
+def crowded_groups(sets: DataFrame, documents: int) -> np.ndarray:
+    """For each group of items with the same first ``GROUP_BITS`` bits, whether it is large enough to hold a frequent item."""
+    # Small partitions are read together, since every task returns a count for each group.
+    parts = sets.select("items").coalesce(max(1, documents // (20 * RAREST)))
+    size = 1 << (GROUP_BITS - 6)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(1 << GROUP_BITS, np.int64)
+        for items, _ in item_chunks(batches, 1 << 20):
+            total += np.bincount(items >> np.uint32(32 - GROUP_BITS), minlength=len(total))
+        yield pa.RecordBatch.from_arrays([pa.array(range(64), pa.int32()), pa.array([x.tobytes() for x in total.reshape(64, size)])],
+                                         names=["part", "n"])
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for part, n in zip(batch["part"].to_pylist(), batch["n"]):
+                sums[part] = sums.get(part, 0) + np.frombuffer(n.as_buffer(), np.int64)
+        yield pa.RecordBatch.from_arrays([pa.array(list(sums), pa.int32()), pa.array(
+            [(n >= documents / RAREST).tobytes() for n in sums.values()], pa.binary())], names=["part", "crowded"])
+
+    out = np.zeros((64, size), bool)
+    for r in parts.mapInArrow(count, "part int, n binary").repartition("part").mapInArrow(add, "part int, crowded binary").collect():
+        out[r.part] = np.frombuffer(r.crowded, bool)
+    return out.ravel()
+
+
 def fit_rarity(sets: DataFrame) -> Rarity:
     """Document frequencies, exact and over all documents, of the items in at least one of ``RAREST``.
 
-    An item this frequent overall is this frequent in at least one part of the
-    table, so a first pass gathers what is frequent in some part and a second
-    one counts it.  There are at most ``RAREST`` times the mean document size
-    of such items, however large the corpus.  Small partitions are read
-    together, since in a part of few documents every item is frequent.
+    A first pass counts groups of items, so that the second need not count
+    items whose whole group is rare.  The others are counted and filtered in
+    Spark, and only frequent ones reach the driver: at most ``RAREST`` times the
+    mean document size, however large the corpus.
     """
-    spark = sets.sparkSession
     documents = sets.count()
-    parts = sets.select("items").coalesce(max(1, documents // (20 * RAREST)))
-
-    def local(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for items, n in item_chunks(batches, 1 << 22):
-            found, counts = np.unique(items, return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(found[counts >= n / RAREST].astype(np.int64))], names=["item"])
-
-    candidates = np.sort(np.array([r.item for r in parts.mapInArrow(local, "item long").distinct().collect()],
-                                  dtype=np.int64)).astype(np.uint32)
-    shared = spark.sparkContext.broadcast(candidates)
+    shared = sets.sparkSession.sparkContext.broadcast(crowded_groups(sets, documents))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        wanted = shared.value
-        total = np.zeros(len(wanted) + 1, np.int64)
-        for items, _ in item_chunks(batches, 1 << 20):
-            at = np.minimum(np.searchsorted(wanted, items), max(0, len(wanted) - 1))
-            if len(wanted):
-                total += np.bincount(at[wanted[at] == items], minlength=len(total))
-        seen = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(wanted[seen].astype(np.int64)), pa.array(total[seen])], names=["item", "n"])
+        for items, _ in item_chunks(batches, 1 << 22):
+            found, counts = np.unique(items[shared.value[items >> np.uint32(32 - GROUP_BITS)]], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(found.astype(np.int64)), pa.array(counts.astype(np.int64))], names=["item", "n"])
 
     rows = (sets.select("items").mapInArrow(count, "item long, n long").groupBy("item").agg(F.sum("n").alias("n"))
-            .where(F.col("n") >= documents / RAREST).orderBy("item").collect())
+            .where(F.col("n") >= documents / RAREST).collect())
+    rows.sort()
     return Rarity(np.array([r.item for r in rows], np.int64).astype(np.uint32), np.array([r.n for r in rows], float), documents)
 
 

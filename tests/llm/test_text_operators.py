@@ -7,13 +7,14 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from gridwell.llm.compression_quality import fit_scorer, score_quality
-from gridwell.llm.near_duplicates import duplicate_classes, first_of_each_class
+from gridwell.llm.near_duplicates import duplicate_classes, first_of_each_class, fit_rarity
 from gridwell.llm.packing import pack_documents
 from gridwell.llm.pieces import decode_ids, encode_texts, round_trip_digests
 from gridwell.llm.surrogates import replace_private, surrogate_collisions
@@ -112,6 +113,21 @@ def test_near_duplicates_are_joined_and_others_left_alone(spark):
     assert got[400] == got[401] == (400, 2) and got[402] == got[403] == (402, 2)
 
 
+def test_only_frequent_shingles_of_long_texts_reach_the_driver(spark, monkeypatch):
+    def items(batches):
+        for batch in batches:
+            rows = [np.append(np.random.default_rng(i).integers(9, 1 << 32, 4300, np.uint32), np.uint32(7)) for i in batch["id"].to_pylist()]
+            yield pa.RecordBatch.from_arrays([pa.array([r.tobytes() for r in rows], pa.binary())], names=["items"])
+
+    sets = spark.range(1100).mapInArrow(items, "items binary")
+    collected, collect = [], type(sets).collect
+    monkeypatch.setattr(type(sets), "collect", lambda self: collected.append(collect(self)) or collected[-1])
+    rarity = fit_rarity(sets)
+    found, counts = np.unique(np.concatenate([np.frombuffer(r["items"], np.uint32) for r in collect(sets)]), return_counts=True)
+    assert rarity.items.tolist() == found[counts >= 1.1].tolist() and rarity.of(np.array([7], np.uint32))[0] == 1
+    assert max(map(len, collected)) < 10_000
+
+
 def test_quality_and_toxicity_on_held_out_documents(spark):
     # Made-up texts: repeated junk is labelled poor, and "blorgh" stands in for an insult.
     rng = random.Random(2)
