@@ -12,12 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridwell.llm.bit_codes import nearest_by_bit_codes
+from gridwell.llm.byte_pairs import byte_pair_digests
 from gridwell.llm.compression_quality import fit_scorer, score_quality
 from gridwell.llm.labelled import id_fold
+from gridwell.llm.merkle_manifest import prove_rows, row_digest
 from gridwell.llm.near_duplicates import duplicate_classes
 from gridwell.llm.packing import pack_documents
 from gridwell.llm.pieces import round_trip_digests
 from gridwell.llm.pivot_index import exact_top_k
+from gridwell.llm.ranked_search import best_documents
 from gridwell.llm.surrogates import replace_private
 from gridwell.llm.toxicity import fit_toxicity, score_toxicity
 from gridwell.llm.url_filter import Rule, judge_urls
@@ -28,6 +31,7 @@ from gridwell.sources.tables import read_table
 QUALITY_FOLDS, QUALITY_HELD_OUT, QUALITY_CUT = 4, 2, 0.7
 TOXICITY_FOLDS, TOXICITY_HELD_OUT, TOXICITY_CUT = 5, 0, 0.5
 QUERY_STEP = 20
+TAMPERED_STEP = 7
 
 URL_RULES = [
     Rule("allow", "org", "/"),
@@ -107,3 +111,21 @@ def piece_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
     """The class of near-duplicates that each document belongs to, named by its smallest doc_id."""
     return duplicate_classes(read_table(spark, folder, "documents"))
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best, to see how much of the benchmark the corpus holds."""
+    return best_documents(read_table(spark, folder, "benchmark"), read_table(spark, folder, "documents"))
+
+
+def byte_pair_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Number and digest of each document's byte-level ids, and the digest of the bytes they decode to."""
+    return byte_pair_digests(read_table(spark, folder, "documents"), tokenizer_file("byte_bpe_multi_50k.tiktoken"), ["doc_id"])
+
+
+def tampering_found(spark: SparkSession, folder: str) -> DataFrame:
+    """The manifest of all documents, and whether it exposes a changed ``n_chars`` in about every seventh document."""
+    columns = ["doc_id", "source", "lang", "n_chars", "text"]
+    changed = row_digest(*(F.col(c) + 1 if c == "n_chars" else F.col(c) for c in columns))
+    picked = F.crc32(F.col("doc_id").cast("string")) % TAMPERED_STEP == 0
+    return prove_rows(read_table(spark, folder, "documents"), columns, "lang", "doc_id", F.when(picked, changed))
