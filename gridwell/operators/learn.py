@@ -31,7 +31,7 @@ from pyspark.ml.regression import DecisionTreeRegressor, LinearRegression, Rando
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-LOG_2PI = math.log(2 * math.pi)
+from gridwell.operators.bayes import best_class, class_model
 
 
 def features_vector(feats: Sequence[str], out: str = "features") -> VectorAssembler:
@@ -99,33 +99,21 @@ def gaussian_nb(train: DataFrame, test: DataFrame, feats: Sequence[str], label:
 
     Per class: prior share, feature means and population variances plus
     ``smoothing`` times the largest feature variance over all train rows.
-    Ties between classes go to the smaller class name.
+    Ties between classes go to the smaller class name.  Without train rows, or
+    if no feature varies among them, there is no model and no row comes back.
     """
     feats = list(feats)
-    total = train.agg(F.count(F.lit(1)).alias("_N"), *[F.var_pop(f).alias(f"_v{i}") for i, f in enumerate(feats)])
-    eps = total.select(F.col("_N"), (F.greatest(*[F.col(f"_v{i}") for i in range(len(feats))])
-                                     * F.lit(smoothing)).alias("_eps")) if len(feats) > 1 else \
-        total.select(F.col("_N"), (F.col("_v0") * F.lit(smoothing)).alias("_eps"))
-    cls = train.groupBy(label).agg(F.count(F.lit(1)).alias("_nc"),
-                                   *[F.avg(f).alias(f"_m{i}") for i, f in enumerate(feats)],
-                                   *[F.var_pop(f).alias(f"_s{i}") for i, f in enumerate(feats)])
-    cls = cls.crossJoin(F.broadcast(eps))
-    cls = cls.select(F.col(label).alias("_class"), F.log(F.col("_nc") / F.col("_N")).alias("_lp"),
-                     *[F.col(f"_m{i}") for i in range(len(feats))],
-                     *[(F.col(f"_s{i}") + F.col("_eps")).alias(f"_s{i}") for i in range(len(feats))])
-    pairs = test.crossJoin(F.broadcast(cls))
-    ll = F.col("_lp")
-    for i, f in enumerate(feats):
-        d = F.col(f) - F.col(f"_m{i}")
-        ll = ll - 0.5 * (F.lit(LOG_2PI) + F.log(F.col(f"_s{i}"))) - d * d / (2 * F.col(f"_s{i}"))
-    keyed = pairs.withColumn("_ll", ll)
-    row_cols = test.columns
-    agg = keyed.groupBy(*row_cols).agg(
-        F.sort_array(F.collect_list(F.struct((-F.col("_ll")).alias("nll"), F.col("_class").alias("c"))))
-        .alias("_cands"))
-    best = F.col("_cands")[0]
-    norm = F.aggregate(F.col("_cands"), F.lit(0.0), lambda acc, s: acc + F.exp(best["nll"] - s["nll"]))
-    return agg.select(*row_cols, best["c"].alias("prediction"), (F.lit(1.0) / norm).alias("probability"))
+    places = range(len(feats))
+    total = train.agg(F.count("*").alias("total"), *[F.var_pop(f).alias(f"w{i}") for i, f in enumerate(feats)])
+    total = total.select("total", F.greatest(*[f"w{i}" for i in places], F.lit(0.0)).alias("widest"))
+    classes = train.groupBy(label).agg(F.count("*").alias("n"), *[F.avg(f).alias(f"m{i}") for i, f in enumerate(feats)],
+                                       *[F.var_pop(f).alias(f"v{i}") for i, f in enumerate(feats)])
+    entry = class_model(F.col("n"), F.col("total"), F.col(label), [F.col(f"m{i}") for i in places],
+                        [F.col(f"v{i}") for i in places], F.col("widest"), smoothing)
+    model = classes.crossJoin(F.broadcast(total)).agg(F.collect_list(F.when(F.col("widest") > 0, entry)).alias("_model"))
+    best = best_class(F.col("_model"), [F.col(f) for f in feats])
+    return (test.crossJoin(F.broadcast(model)).where(F.size("_model") > 0).withColumn("_best", best)
+            .select(*test.columns, F.col("_best.label").alias("prediction"), "_best.probability"))
 
 
 # ------------------------------------------------------------- random features
