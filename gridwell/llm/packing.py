@@ -16,6 +16,7 @@ from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,7 +27,8 @@ from gridwell.session import configure, scratch_dir
 DIMENSIONS, BITS = 4, 12
 BUCKETS = 1 << 12
 CACHED_WORDS = 500_000
-MARKS = frozenset(bytes([m]) for m in b",.!?;:")
+PARTITION_BYTES = 1 << 27  # token ids that one task lays out
+SLICE_BYTES = 16_000_000  # text that is tokenized together; a longer text is taken alone
 
 # Byte-level vocabularies write printable bytes as themselves and the others as the characters from 256 on.
 _printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
@@ -69,7 +71,7 @@ class WordTokenizer:
 
     def __init__(self, model: bytes, end_id: int, seed: int = 3):
         self.tokenizer = Tokenizer.from_str(model.decode())
-        self.end = np.array([end_id], np.uint32).tobytes()
+        self.end = np.uint32(end_id)
         self.words: dict[bytes, bytes] = {}  # filled up, it becomes the older one, so that frequent words stay
         self.older: dict[bytes, bytes] = {}
         self.size = self.tokenizer.get_vocab_size()
@@ -84,44 +86,49 @@ class WordTokenizer:
         written = word if word.isascii() else word.encode().decode("latin-1").translate(BYTE_LETTERS)
         return [t.id for t in self.tokenizer.model.tokenize(written)]
 
-    def encode(self, text: str | None) -> np.ndarray:
-        """Ids of a text, followed by the end id."""
-        data = (text or "").encode("utf-8", "replace")
-        if b"<|" not in data:  # else a special token might be written in capitals
-            data = data.lower()
-        words = data.replace(b"\n", b" ").split(b" ")
+    def encode(self, texts: pa.Array) -> list[np.ndarray]:
+        """Ids of each text, followed by the end id; a null text has only that.
+
+        Arrow splits the texts and numbers their distinct words, so that Python
+        looks each of these up once, however often it occurs.
+        """
+        texts = pc.fill_null(texts, "")
+        # A special token might be written in capitals, so such texts are left to the tokenizer's own lower-casing.
+        texts = pc.if_else(pc.match_substring(texts, "<|"), texts, pc.ascii_lower(texts))
+        # A mark after a letter begins a token of its own; cut off here, it makes no new word of the one before it.
+        texts = pc.replace_substring_regex(texts, r"([a-z])([,.!?;:])", r"\1 \2")
+        split = pc.split_pattern(pc.replace_substring(texts, "\n", " "), " ")
+        coded = split.flatten().dictionary_encode()
+        words = coded.dictionary.cast(pa.binary()).to_pylist()
         found = list(map(self.words.get, words))
         if None in found:
-            gaps = [k for k, ids in enumerate(found) if ids is None]
-            self.learn({words[k] for k in gaps})
-            for k in gaps:
-                found[k] = self.words[words[k]]
+            self.learn({w for w, ids in zip(words, found) if ids is None})
+            found = list(map(self.words.__getitem__, words))
             if len(self.words) > CACHED_WORDS:
                 self.words, self.older = {}, self.words
-        return np.frombuffer(b"".join(found) + self.end, np.uint32)
+        table = np.frombuffer(b"".join(found), np.uint32)
+        sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
+        starts = np.cumsum(sizes) - sizes
+        which = coded.indices.to_numpy()
+        ends = np.concatenate([[0], np.cumsum(sizes[which])])
+        ids = table[np.repeat(starts[which] - ends[:-1], sizes[which]) + np.arange(ends[-1])]
+        bounds = ends[split.offsets.to_numpy() - split.offsets[0].as_py()].tolist()
+        return [np.append(ids[i:j], self.end) for i, j in zip(bounds, bounds[1:])]
 
     def learn(self, words: set[bytes]) -> None:
-        """Tokenize words that the cache lacks.  A mark after an ASCII letter is a token of its own."""
-        marked = {w for w in words if w[-1:] in MARKS and w[-2:-1].isalpha()}
-        plain = (words - marked) | {w[:-1] for w in marked} | {w[-1:] for w in marked}
-        unknown = []
-        for w in plain:
-            if w not in self.words:
-                if w in self.older:
-                    self.words[w] = self.older[w]
-                else:
-                    unknown.append(w)
+        """Tokenize words that the cache lacks."""
         rest = []
-        for w in unknown:
-            text = w.decode()
-            if self.direct and text.isalpha() and text.islower() and is_normalized("NFC", text):
-                self.words[w] = array("I", self.letters(text)).tobytes()
+        for word in words:
+            if word in self.older:
+                self.words[word] = self.older[word]
+                continue
+            text = word.decode()
+            if self.direct and text.isalpha() and text.islower() and (text.isascii() or is_normalized("NFC", text)):
+                self.words[word] = array("I", self.letters(text)).tobytes()
             else:
-                rest.append((w, text))
-        for (w, _), e in zip(rest, self.tokenizer.encode_batch([t for _, t in rest], add_special_tokens=False)):
-            self.words[w] = array("I", e.ids).tobytes()
-        for w in marked:
-            self.words[w] = self.words[w[:-1]] + self.words[w[-1:]]
+                rest.append((word, text))
+        for (word, _), e in zip(rest, self.tokenizer.encode_batch([text for _, text in rest], add_special_tokens=False)):
+            self.words[word] = array("I", e.ids).tobytes()
 
     def curve_key(self, ids: np.ndarray) -> np.ndarray:
         """The Hilbert key of a document: its hashed token counts, projected and scaled to unit spread."""
@@ -142,11 +149,22 @@ def tokenizer_of(model: bytes, end_id: int) -> WordTokenizer:
     return _tokenizers[key]
 
 
+def slices(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
+    """Parts of a batch that hold at most ``SLICE_BYTES`` in ``column``, or one row."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(batch[column]), 0).to_numpy(), dtype=np.int64)
+    at = 0
+    while at < len(ends):
+        before = ends[at - 1] if at else 0
+        upto = max(at + 1, int(np.searchsorted(ends, before + SLICE_BYTES, "right")))
+        yield batch.slice(at, upto - at)
+        at = upto
+
+
 def curve_ordered_tokens(docs: DataFrame, tokenizer_path: str, end_id: int = 1) -> DataFrame:
-    """``doc_id, curve, row, ids`` of every document, written to the shared folder and read back.
+    """``doc_id, curve, row, size, ids`` of every document, written to the shared folder and read back.
 
     ``ids`` holds the token ids as little-endian 16-bit numbers (32-bit for
-    vocabularies beyond 65,536) and ``row`` numbers the rows.  The stored table
+    vocabularies beyond 65,536) ``size`` is their length in bytes and ``row`` numbers the rows.  The stored table
     spares the range sort, which reads its input twice, a second tokenization.
     """
     spark = configure(docs.sparkSession)
@@ -157,9 +175,8 @@ def curve_ordered_tokens(docs: DataFrame, tokenizer_path: str, end_id: int = 1)
         tokenizer = tokenizer_of(model.value, end_id)
         kind = id_type(tokenizer.size)
         for batch in batches:
-            for at in range(0, batch.num_rows, 256):
-                part = batch.slice(at, 256)
-                ids = [tokenizer.encode(text) for text in part["text"].to_pylist()]
+            for part in slices(batch, "text"):
+                ids = tokenizer.encode(part["text"])
                 keys = hilbert_keys(np.array([tokenizer.curve_key(i) for i in ids]))
                 yield pa.RecordBatch.from_arrays(
                     [part["doc_id"], pa.array(keys), pa.array([i.astype(kind).tobytes() for i in ids], pa.binary())],
@@ -167,7 +184,7 @@ def curve_ordered_tokens(docs: DataFrame, tokenizer_path: str, end_id: int = 1)
 
     path = scratch_dir(spark, "tokens")
     (docs.select("doc_id", "text").mapInArrow(run, "doc_id long, curve long, ids binary")
-     .withColumn("row", F.monotonically_increasing_id()).write.parquet(path))
+     .withColumn("row", F.monotonically_increasing_id()).withColumn("size", F.octet_length("ids")).write.parquet(path))
     return spark.read.parquet(path)
 
 
@@ -191,7 +208,8 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, length: int = 2048, end
     with open(tokenizer_path, "rb") as f:
         kind = id_type(Tokenizer.from_str(f.read().decode()).get_vocab_size())
     tokens = curve_ordered_tokens(docs, tokenizer_path, end_id)
-    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    total = tokens.agg(F.sum("size")).first()[0] or 0
+    partitions = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-total // PARTITION_BYTES))
     ordered = tokens.repartitionByRange(partitions, "curve", "row").sortWithinPartitions("curve", "row")
     names = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"]
 
