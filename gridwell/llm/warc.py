@@ -10,9 +10,11 @@ already are written as revisits without a payload.
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
-import zlib
+import io
 from collections.abc import Iterator
+from typing import BinaryIO
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -134,16 +136,15 @@ def payload_of(block: bytes) -> tuple[dict[str, str], bytes]:
     return fields, unchunked(body) if fields.get("transfer-encoding", "").lower() == "chunked" else body
 
 
-def records_in(data: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
-    """Header fields and block of each record of an archive."""
-    at = 0
-    while at < len(data):
-        end = data.index(b"\r\n\r\n", at)
-        fields = parsed_headers(data[at:end])
-        begin = end + 4
-        at = begin + int(fields["content-length"])
-        yield fields, data[begin:at]
-        at += 4
+def records_in(archive: BinaryIO) -> Iterator[tuple[dict[str, str], bytes]]:
+    """Header fields and block of each record of an unpacked archive."""
+    while line := archive.readline():
+        if line.strip():  # else one of the line ends between records
+            head = [line]
+            while (line := archive.readline()).strip():
+                head.append(line)
+            fields = parsed_headers(b"".join(head))
+            yield fields, archive.read(int(fields["content-length"]))
 
 
 def read_archives(spark: SparkSession, path: str, payloads: bool = True) -> DataFrame:
@@ -152,7 +153,8 @@ def read_archives(spark: SparkSession, path: str, payloads: bool = True) -> Data
     ``payload_bytes`` and ``payload_digest`` (base-32 SHA-1) describe the full
     payload, for revisits too, whose ``payload`` is null.  ``whole`` is false,
     and the payload null, where segments are missing, the total length differs
-    or the framing is broken.  Without ``payloads`` only segmented blocks are
+    or the framing is broken; where the first segment is missing, page_id and url
+    are null too.  Records of other types are left out.  Without ``payloads`` only segmented blocks are
     shuffled and the column stays null.
     """
     configure(spark)
@@ -169,14 +171,17 @@ def read_archives(spark: SparkSession, path: str, payloads: bool = True) -> Data
         for batch in batches:
             for content in batch["content"]:
                 rows = []
-                for f, block in records_in(zlib.decompress(content.as_buffer(), 31)):
+                # An archive may be packed as a whole or record by record.
+                for f, block in records_in(io.BufferedReader(gzip.GzipFile(fileobj=pa.BufferReader(content.as_buffer())))):
+                    if f["warc-type"] not in ("response", "revisit", "continuation"):
+                        continue
                     row = dict.fromkeys(names)
                     row |= {"origin": f.get("warc-segment-origin-id", f["warc-record-id"]), "record_type": f["warc-type"],
                             "segment": number(f.get("warc-segment-number")), "page_id": number(f.get("page-id")),
                             "total": number(f.get("warc-segment-total-length")), "url": f.get("warc-target-uri"),
                             "refers_to": number(f.get("refers-to-page"))}
                     if f["warc-type"] == "revisit":
-                        row["payload_digest"] = f["warc-payload-digest"].removeprefix("sha1:")
+                        row["payload_digest"] = f.get("warc-payload-digest", "").removeprefix("sha1:") or None
                         row["payload_bytes"] = int(parsed_headers(block).get("content-length", 0))
                     elif row["segment"] is None and not payloads:
                         row |= described(block, False)
@@ -200,6 +205,8 @@ def read_archives(spark: SparkSession, path: str, payloads: bool = True) -> Data
                     head = parts[0]
                     row = {k: head[k] for k in ("page_id", "url", "record_type", "refers_to", "payload_bytes",
                                                 "payload_digest")} | {"whole": True, "payload": None}
+                    if row["record_type"] == "continuation":  # the first segment is missing
+                        row["record_type"] = "response"
                     if head["block"] is not None:
                         block = b"".join(p["block"] for p in parts)
                         in_order = [p["segment"] for p in parts] in ([None], list(range(1, len(parts) + 1)))
