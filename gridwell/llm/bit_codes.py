@@ -13,7 +13,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridwell.llm.vector_packs import Best, finite_vectors, packed, ranked, search
+from gridwell.llm.vector_packs import Best, finite_vectors, own_rows, packed, ranked, search
 from gridwell.session import configure
 
 
@@ -55,7 +55,7 @@ class BitCodes:
         queries = np.frombuffer(query_data, np.float64).reshape(len(best.queries), self.dimensions)
         signs, length, fit, vectors = self.decode(row_data, len(row_ids))
         estimate, error = self.bounds(queries, signs, length, fit)
-        own = row_ids[None] == best.queries[:, None]
+        own = own_rows(best.queries, queries, row_ids, vectors)
         floor = best.scores[:, -1]
         if len(row_ids) > k + 1:
             low = np.where(own, -np.inf, estimate - error)
@@ -79,7 +79,7 @@ def nearest_by_bit_codes(vectors: DataFrame, is_query: Column, k: int = 20, spre
     vec_id, score``, nearest first, ties to the smaller id, all candidates
     where there are fewer than ``k``.  Vectors that are null, zero or hold null
     or non-finite components take no part; an exact repeat of a row counts
-    once; shorter vectors are filled up with zeros.  ``spread`` scales the error
+    once, while other rows with the query's id are candidates like any; shorter vectors are filled up with zeros.  ``spread`` scales the error
     bound: larger values compare more vectors exactly.
     """
     spark = configure(vectors.sparkSession)

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridwell.llm.vector_packs import Best, finite_vectors, matrix, packed, ranked, search
+from gridwell.llm.vector_packs import Best, finite_vectors, matrix, own_rows, packed, ranked, search
 from gridwell.session import configure, scratch_dir
 
 
@@ -80,7 +80,7 @@ def score_products(dimensions: int):
         queries = np.frombuffer(query_data, np.float64).reshape(-1, dimensions)
         rows = np.frombuffer(row_data, np.float64).reshape(-1, dimensions)
         products = queries @ rows.T  # whole numbers below 2 ** 53, so exact
-        products[row_ids[None] == best.queries[:, None]] = -np.inf
+        products[own_rows(best.queries, queries, row_ids, rows)] = -np.inf
         best.offer(row_ids, products)
     return score
 
@@ -93,7 +93,8 @@ def exact_top_k(vectors: DataFrame, is_query: Column, k: int = 20, scale: float
     floor(``scale`` * x).  Returns ``query_id, rank, vec_id, score``, ties to
     the smaller id, all candidates where there are fewer than ``k``.  Vectors
     that are null or hold null or non-finite components take no part; an exact
-    repeat of a row counts once; shorter vectors are filled up with zeros.
+    repeat of a row counts once, while other rows with the query's id are
+    candidates like any; shorter vectors are filled up with zeros.
     Scores are exact up to 2 ** 53.  The pivots come from at most about
     ``sample_rows`` rows; the index holds every row.
     """

@@ -12,6 +12,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -42,18 +43,23 @@ def packed(rows: DataFrame, cell: Column, dimensions: int, size: int, partitions
            encode: Callable[[np.ndarray], bytes] = lambda m: m.tobytes()) -> DataFrame:
     """Pack ``vec_id, v`` rows of the same cell together, ``size`` at most, with ids in ascending order.
 
-    A cell of any size may span many packs and partitions.
+    A cell of any size may span many packs and partitions.  Packs are numbered
+    by partition, so that rows sharing an id can't mix them up, and the same
+    rows always make the same packs.
     """
     dealt = rows.withColumn("cell", cell.cast("int")).withColumn("deal", F.pmod(F.xxhash64("vec_id"), F.lit(partitions)))
-    ordered = dealt.repartition(partitions, "deal").sortWithinPartitions("cell", "vec_id")
+    ordered = dealt.repartition(partitions, "deal").sortWithinPartitions("cell", "vec_id", "v")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cell, ids, parts, held = None, [], [], 0
+        number = TaskContext.get().partitionId() << 32
 
         def close() -> pa.RecordBatch:
+            nonlocal number
+            number += 1
             all_ids = np.concatenate(ids).astype(np.int64)
             return pa.RecordBatch.from_arrays([
-                pa.array([cell], pa.int32()), pa.array([int(all_ids[0])], pa.int64()),
+                pa.array([cell], pa.int32()), pa.array([number], pa.int64()),
                 pa.array([all_ids.tobytes()], pa.binary()), pa.array([encode(np.concatenate(parts))], pa.binary()),
             ], names=["cell", "pack", "ids", "data"])
 
@@ -76,6 +82,14 @@ def packed(rows: DataFrame, cell: Column, dimensions: int, size: int, partitions
     return ordered.select("cell", "vec_id", "v").mapInArrow(run, PACK)
 
 
+def own_rows(query_ids: np.ndarray, queries: np.ndarray, row_ids: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """Which rows (across) are which queries (down) themselves: the id and the vector agree."""
+    own = row_ids[None] == query_ids[:, None]
+    q, r = np.nonzero(own)
+    own[q, r] = (queries[q] == rows[r]).all(axis=1)
+    return own
+
+
 class Best:
     """The best ``k`` rows so far of each query in a pack, by score, then smaller id."""
 

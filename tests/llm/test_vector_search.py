@@ -57,6 +57,24 @@ def test_bit_codes_find_nearly_all_neighbours_with_exact_scores(spark, vectors):
         assert np.allclose([s for _, s in rows], [vectors[q].astype(float) @ vectors[i].astype(float) for i, _ in rows])
 
 
+@pytest.mark.parametrize("search, scale", [(exact_top_k, 64), (nearest_by_bit_codes, None)])
+def test_rows_sharing_an_id_are_rows_of_their_own(spark, vectors, search, scale):
+    ids = np.arange(900) // 3 * 5  # three different vectors to each id
+    ids[500:540] = np.arange(500, 540) * 1000 + 1
+    df = spark.createDataFrame([(int(i), v.tolist()) for i, v in zip(ids, vectors)], "vec_id long, embedding array<float>")
+    got = {}
+    for r in search(df.repartition(4), F.col("vec_id") % 20 == 0, k=5, pack_rows=16, query_rows=4).collect():
+        got.setdefault(r.query_id, []).append((r["rank"], r.score))
+    m = np.floor(64 * vectors.astype(float)) if scale else vectors.astype(float)
+    want = {}
+    for q in np.flatnonzero(ids % 20 == 0):
+        best = np.sort(np.delete(m @ m[q], q))[::-1][:5]
+        want.setdefault(int(ids[q]), []).extend(zip(range(1, 6), best))
+    assert got.keys() == want.keys()
+    close = [np.allclose(sorted(got[q]), sorted(want[q])) for q in want]
+    assert np.mean(close) >= (1 if scale else 0.9)
+
+
 def test_few_or_no_vectors(spark):
     few = spark.createDataFrame([(0, [1.0, 0.0]), (1, [0.5, 0.5]), (2, [0.0, 0.0])], "vec_id long, embedding array<float>")
     none = few.where("vec_id < 0")
