@@ -7,6 +7,8 @@ Each function takes the session and the folder that holds ``documents``,
 from __future__ import annotations
 
 import os
+import secrets
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,9 +49,13 @@ def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+@cache
 def surrogate_key() -> str:
-    """The secret behind the surrogates; runs that are to agree must share it."""
-    return os.environ.get("SURROGATE_KEY", "unset")
+    """The secret behind the surrogates; runs that are to agree must share it in ``SURROGATE_KEY``.
+
+    Without it each process draws a key of its own, which nobody can guess.
+    """
+    return os.environ.get("SURROGATE_KEY") or secrets.token_hex(32)
 
 
 def page_archives(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,6 +11,7 @@ from column functions.
 
 from __future__ import annotations
 
+import hmac
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
@@ -163,17 +164,28 @@ def card_surrogate(written: Column, key: str) -> Column:
     return refitted(written, let(F.regexp_replace(written, r"\D", ""), exchange))
 
 
+def exchanged_names(key: str) -> dict[str, str]:
+    """Each listed given name and the one that stands for it: the next of its gender and script in an order set by the key."""
+    out = {}
+    for names in GIVEN_NAMES:
+        order = sorted(names, key=lambda name: hmac.digest(key.encode(), name.encode(), "sha256"))
+        out |= dict(zip(order, order[1:] + order[:1]))
+    return out
+
+
 def person_surrogate(written: Column, key: str) -> Column:
-    """Another name: known given names move within their gender's list, all others letter by letter."""
+    """Another name: listed given names are exchanged among themselves, all others letter by letter.
+
+    A name that would become a listed one moves on until it isn't listed, so
+    that it never meets the surrogate of another; this stays one-to-one.
+    """
+    names = exchanged_names(key)
+    listed = F.create_map(*[F.lit(n) for pair in names.items() for n in pair])
+    steps = F.sequence(F.lit(1), F.lit(len(names)))
 
     def one(word: Column) -> Column:
-        out = F.when(word.rlike(rf"^(?:{TITLES})\.?$"), word).otherwise(masked(word, key))
-        for names in GIVEN_NAMES:
-            known = F.array(*map(F.lit, names))
-            move = sum(key.encode()) % (len(names) - 1) + 1
-            at = F.array_position(known, word)
-            out = F.when(at > 0, F.element_at(known, ((at - 1 + move) % len(names) + 1).cast("int"))).otherwise(out)
-        return out
+        other = F.aggregate(steps, masked(word, key), lambda new, _: F.when(new.isin(*names), masked(new, key)).otherwise(new))
+        return F.when(word.rlike(rf"^(?:{TITLES})\.?$"), word).when(word.isin(*names), listed[word]).otherwise(other)
 
     return F.array_join(F.transform(F.split(written, r"\s"), one), " ")
 
@@ -211,13 +223,20 @@ def replace_private(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
 
     Null texts stay null and texts without entities stay as they are.  The same
     ``key`` gives the same surrogates in any run, so tables can be treated one
-    by one.
+    by one.  All entities of ``docs`` are checked first: should two of them get
+    one surrogate, all but the first get another by a key of their own.
     """
+    moved = [r.entity for r in clashing_entities(docs, key, text).collect()]
     held = "entities"
     while held in docs.columns:
         held += "_"
     value, found = F.col(text), F.col(held)
-    new = F.transform(found, lambda e: surrogate(e, key))
+
+    def distinct(entity: Column) -> Column:
+        usual = surrogate(entity, key)
+        return F.when(F.lower(entity).isin(moved), surrogate(entity, key + "/2")).otherwise(usual) if moved else usual
+
+    new = F.transform(found, distinct)
     between = F.split(value, ANY, -1)
     replaced = F.array_join(F.flatten(F.zip_with(between, new, lambda a, b: F.array(a, F.coalesce(b, F.lit(""))))), "")
     may_hold = value.rlike(SIGN) | value.rlike(NAME_START)
@@ -225,11 +244,22 @@ def replace_private(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
             .withColumn(text, F.when(F.size(found) > 0, replaced).otherwise(value)).drop(held))
 
 
+def entity_surrogates(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
+    """``entity, surrogate`` of every distinct entity; entities count as one where only capitals differ."""
+    value = F.col(text)
+    found = (docs.where(value.rlike(SIGN) | value.rlike(NAME_START))
+             .select(F.explode(F.regexp_extract_all(value, F.lit(ANY), F.lit(0))).alias("entity")).distinct())
+    return found.select(F.lower("entity").alias("entity"), F.lower(surrogate(F.col("entity"), key)).alias("surrogate")).distinct()
+
+
 def surrogate_collisions(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
-    """Surrogates that would stand for more than one entity of ``docs``: ``surrogate, entities``; none are expected.
+    """Surrogates that would stand for more than one entity of ``docs``: ``surrogate, entities``; none are expected."""
+    return (entity_surrogates(docs, key, text).groupBy("surrogate").agg(F.count("*").alias("entities"))
+            .where("entities > 1"))
 
-    Entities count as one where only capitals differ.
-    """
-    entities = docs.select(F.explode(F.regexp_extract_all(F.col(text), F.lit(ANY), F.lit(0))).alias("entity")).distinct()
-    return (entities.select(F.lower("entity").alias("entity"), F.lower(surrogate(F.col("entity"), key)).alias("surrogate"))
-            .distinct().groupBy("surrogate").agg(F.count("*").alias("entities")).where("entities > 1"))
+
+def clashing_entities(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
+    """Entities whose surrogate also stands for a smaller one; surrogates are one-to-one by design, so hardly any."""
+    pairs = entity_surrogates(docs, key, text)
+    first = pairs.groupBy("surrogate").agg(F.min("entity").alias("first"), F.count("*").alias("n")).where("n > 1")
+    return pairs.join(first, "surrogate").where(F.col("entity") != F.col("first")).select("entity").distinct()
