@@ -24,7 +24,8 @@ import numpy as np
 import pandas as pd
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import (DecisionTreeClassifier, LinearSVC, LogisticRegression,
-                                       MultilayerPerceptronClassifier, OneVsRest, RandomForestClassifier)
+                                       MultilayerPerceptronClassifier, NaiveBayes, OneVsRest,
+                                       RandomForestClassifier)
 from pyspark.ml.feature import StringIndexer, VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import DecisionTreeRegressor, LinearRegression, RandomForestRegressor
@@ -80,6 +81,11 @@ def forest_classifier(trees: int = 50, max_depth: int = 12, seed: int = 5) -> Ra
                                   maxBins=128, seed=seed)
 
 
+def naive_bayes_classifier() -> NaiveBayes:
+    """Gaussian naive Bayes on feature vectors, for feature sets of hundreds of columns."""
+    return NaiveBayes(labelCol="_y", featuresCol="features", modelType="gaussian")
+
+
 def mlp_classifier(n_features: int, n_classes: int, hidden: int = 250, iters: int = 500,
                    seed: int = 5) -> MultilayerPerceptronClassifier:
     return MultilayerPerceptronClassifier(labelCol="_y", featuresCol="features",
