@@ -26,9 +26,9 @@ from gridwell.session import configure, scratch_dir
 
 DIMENSIONS, BITS = 4, 12
 BUCKETS = 1 << 12
-CACHED_WORDS = 500_000
+CACHED_WORDS = 250_000
 PARTITION_BYTES = 1 << 27  # token ids that one task lays out
-SLICE_BYTES = 16_000_000  # text that is tokenized together; a longer text is taken alone
+SLICE_BYTES = 4_000_000  # text that is tokenized together; a longer text is taken alone
 
 # Byte-level vocabularies write printable bytes as themselves and the others as the characters from 256 on.
 _printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
