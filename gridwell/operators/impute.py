@@ -1,7 +1,7 @@
 """Gap filling for grid channels, per series.
 
 * ``fill_with_stat``: a missing value takes the series' mean or exact median
-  of that channel (a map-side combined aggregate joined back).
+  of that channel.
 * ``interpolate``: linear in the ordering column between the nearest present
   values before and after; edges take the nearest present value.  The
   nearest values come from blocked scans (see ``series.carry_last``), so one
@@ -15,19 +15,27 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gridwell.operators.quantiles import quantiles, value_counts
 from gridwell.operators.series import carry_last
 
 INTERPOLATION_BLOCK = 16384
 
 
+def medians(df: DataFrame, keys: Sequence[str], cols: Sequence[str]) -> DataFrame:
+    """``keys`` and the exact median of each column as ``<c>__fill``."""
+    pairs = F.explode(F.array(*[F.struct(F.lit(c).alias("name"), F.col(c).cast("double").alias("x")) for c in cols]))
+    long = df.select(*keys, pairs.alias("_pair")).select(*keys, "_pair.name", "_pair.x")
+    found = quantiles(value_counts(long, [*keys, "name"], F.col("x")), [0.5]).select("key.*", F.col("q")[0].alias("q"))
+    return found.groupBy(*keys).agg(*[F.max(F.when(F.col("name") == c, F.col("q"))).alias(f"{c}__fill") for c in cols])
+
+
 def fill_with_stat(df: DataFrame, keys: Sequence[str], cols: Sequence[str], stat: str = "mean") -> DataFrame:
     if stat == "mean":
-        aggs = [F.avg(c).alias(f"{c}__fill") for c in cols]
+        fills = df.groupBy(*keys).agg(*[F.avg(c).alias(f"{c}__fill") for c in cols])
     elif stat == "median":
-        aggs = [F.percentile(F.col(c), 0.5).alias(f"{c}__fill") for c in cols]
+        fills = medians(df, keys, cols)
     else:
         raise ValueError(f"unknown fill statistic {stat!r}")
-    fills = df.groupBy(*keys).agg(*aggs)
     joined = df.join(fills, on=list(keys), how="left")
     return joined.select(*[F.coalesce(F.col(c), F.col(f"{c}__fill")).alias(c) if c in cols else F.col(c)
                            for c in df.columns])

@@ -1,7 +1,7 @@
 """Profiles of raw channels: summary statistics, box-plot numbers, kernel densities.
 
 Quantiles are exact and linearly interpolated (position ``p (n - 1)`` of the
-sorted values), as Spark's ``percentile`` computes them.  Densities are
+sorted values).  Densities are
 evaluated on a (value, count) table, so repeated readings are summed once.
 """
 
@@ -14,40 +14,39 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridwell.functions.scalars import clean_double
+from gridwell.operators.quantiles import quantiles, value_counts
+
+
+QUARTILES = (0.25, 0.5, 0.75)
 
 
 def describe(long: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """count, mean, sample std, min, quartiles, max of ``value`` per key."""
     v = clean_double(value)
-    q = F.percentile(v, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
-    return (long.groupBy(*keys)
-            .agg(F.count(v).alias("n"), F.avg(v).alias("mean"), F.stddev_samp(v).alias("std"),
-                 F.min(v).alias("min"), q.alias("_q"), F.max(v).alias("max"))
-            .select(*keys, "n", "mean", "std", "min", F.col("_q")[0].alias("q25"),
-                    F.col("_q")[1].alias("q50"), F.col("_q")[2].alias("q75"), "max"))
+    q = quantiles(value_counts(long, keys, v), QUARTILES)
+    stats = long.groupBy(F.struct(*keys).alias("key")).agg(
+        F.count(v).alias("n"), F.avg(v).alias("mean"), F.stddev_samp(v).alias("std"),
+        F.min(v).alias("min"), F.max(v).alias("max"))
+    return (stats.join(q.select("key", "q"), "key", "left")
+            .select("key.*", "n", "mean", "std", "min", F.col("q")[0].alias("q25"),
+                    F.col("q")[1].alias("q50"), F.col("q")[2].alias("q75"), "max"))
 
 
 def box_stats(df: DataFrame, key: str, value: str) -> DataFrame:
     """Quartiles, 1.5 IQR whiskers at the most extreme values inside, and flier counts."""
-    v = clean_double(value)
-    clean = df.select(key, v.alias("v")).where(F.col("v").isNotNull())
-    q = clean.groupBy(key).agg(F.count("v").alias("n"),
-                               F.percentile("v", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("_q"))
-    q = q.select(key, "n", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q3"))
+    counts = value_counts(df, [key], clean_double(value))
+    q = quantiles(counts, QUARTILES).select(
+        "key", "n", F.col("q")[0].alias("q1"), F.col("q")[1].alias("median"), F.col("q")[2].alias("q3"))
     iqr = F.col("q3") - F.col("q1")
     lo_fence, hi_fence = F.col("q1") - 1.5 * iqr, F.col("q3") + 1.5 * iqr
-    joined = clean.join(q, on=key, how="inner")
-    wl = F.min(F.when(F.col("v") >= lo_fence, F.col("v")))
-    wh = F.max(F.when(F.col("v") <= hi_fence, F.col("v")))
-    whiskers = joined.groupBy(key).agg(F.first("n").alias("n"), F.first("q1").alias("q1"),
-                                       F.first("median").alias("median"), F.first("q3").alias("q3"),
-                                       wl.alias("whisker_low"), wh.alias("whisker_high"))
-    fliers = clean.join(whiskers.select(key, "whisker_low", "whisker_high"), on=key).groupBy(key).agg(
-        F.count(F.when((F.col("v") < F.col("whisker_low")) | (F.col("v") > F.col("whisker_high")), 1))
-        .alias("n_fliers"))
-    return whiskers.join(fliers, on=key).select(key, F.col("n").cast("long"), "q1", "median", "q3",
-                                                 "whisker_low", "whisker_high",
-                                                 F.col("n_fliers").cast("long"))
+    low = F.min(F.when(F.col("v") >= lo_fence, F.col("v")))
+    high = F.max(F.when(F.col("v") <= hi_fence, F.col("v")))
+    whiskers = (counts.join(q, "key").groupBy("key", "n", "q1", "median", "q3")
+                .agg(low.alias("whisker_low"), high.alias("whisker_high")))
+    outside = (F.col("v") < F.col("whisker_low")) | (F.col("v") > F.col("whisker_high"))
+    return (counts.join(whiskers, "key").groupBy("key", "n", "q1", "median", "q3", "whisker_low", "whisker_high")
+            .agg(F.sum(F.when(outside, F.col("c")).otherwise(0)).alias("n_fliers"))
+            .select("key.*", "n", "q1", "median", "q3", "whisker_low", "whisker_high", "n_fliers"))
 
 
 def kernel_density(df: DataFrame, key: str, value: str, points: int = 100) -> DataFrame:

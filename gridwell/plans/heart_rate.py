@@ -9,6 +9,7 @@ from gridwell.functions.scalars import vector_length
 from gridwell.operators import forecast as fc
 from gridwell.operators.profile import box_stats as box_stats_op
 from gridwell.operators.profile import describe, kernel_density
+from gridwell.operators.quantiles import quantiles, value_counts
 from gridwell.operators.series import framed, originals, running_sum, with_positions
 from gridwell.operators.similarity import dtw_distance, ks_distance, summary_distance
 from gridwell.operators.windows import full_frame_mean, lagged_difference
@@ -139,9 +140,10 @@ def infer_sampling_step(spark: SparkSession, folder: str) -> DataFrame:
     pos = with_positions(ts, keys, ["timestamps"], F.floor(F.col("timestamps") / day_ns))
     staged, w = framed(pos, keys, before=1)
     gaps = originals(staged.withColumn("gap", F.col("timestamps") - F.lag("timestamps", 1).over(w)))
-    steps = gaps.groupBy(*keys).agg(F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY gap)").alias("step_ns"))
-    return steps.select(*keys, F.col("step_ns").cast("long").alias("step_ns"),
-                        (F.lit(1e9) / F.col("step_ns")).alias("rate_hz"))
+    middle = quantiles(value_counts(gaps, keys, F.col("gap")), [0.5], interpolate=False)
+    step = F.col("q")[0]
+    return (ts.select(F.struct(*keys).alias("key")).distinct().join(middle, "key", "left")
+            .select("key.*", step.alias("step_ns"), (F.lit(1e9) / step).alias("rate_hz")))
 
 
 
