@@ -5,14 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gridwell.functions.scalars import vector_length
+from gridwell.functions.scalars import clean_double, vector_length
+from gridwell.operators.coverage import session_coverage
 from gridwell.operators.grid import HOUR_NS, floor_div, intervals_by_bucket
 from gridwell.operators.kalman import kalman_levels
 from gridwell.operators.lags import best_lag
 from gridwell.operators.sessions import numbered_stretches, session_spans, with_session
 from gridwell.plans.common import FINE_MS, Wearable
 from gridwell.plans.wearable_grid import masked_grid
-from gridwell.session import scratch_dir
+from gridwell.session import materialize, scratch_dir
 from gridwell.sources.tables import Tables, write_table
 from gridwell.sources.wearable import clean_labels
 
@@ -99,3 +100,58 @@ def daily_activity_summary(spark: SparkSession, folder: str) -> DataFrame:
     return minutes.join(rates, keys, "left").select(
         "participant", F.date_from_unix_date(F.col("day").cast("int")).alias("day"), "activity", "minutes",
         F.coalesce("n_readings", F.lit(0)).alias("n_readings"), "hr_mean", "hr_max")
+
+
+def wearable_coverage_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per session and sensor: usable samples, covered minutes and the longest silence, to find loose straps and dead devices.
+
+    A sample is usable when it has all its values; a heart rate of 0 means lost contact.
+    """
+    t = Tables(spark, folder)
+    present = [clean_double(c).isNotNull() for c in ("x", "y", "z", "value")]
+    columns = ["participant", "device", "sensor", "timestamps"]
+    readings = t.wearable_readings.unionByName(t.wearable_followup)
+    contact = (F.col("sensor") != "heart_rate") | (F.col("value") > 0)
+    samples = t.wearable_motion.select(*columns, (present[0] & present[1] & present[2]).alias("usable")).unionByName(
+        readings.select(*columns, (present[3] & contact).alias("usable")))
+    stretches = materialize(numbered_stretches(samples))
+    return session_coverage(samples, stretches, session_spans(stretches))
+
+
+WEARABLE_COVERAGE_SQL = """
+WITH samples AS (
+    SELECT participant, device, sensor, timestamps,
+           coalesce(NOT isnan(x) AND NOT isnan(y) AND NOT isnan(z), false) AS usable FROM wearable_motion
+    UNION ALL
+    SELECT participant, device, sensor, timestamps,
+           coalesce(NOT isnan(value) AND (sensor <> 'heart_rate' OR value > 0), false)
+    FROM (SELECT * FROM wearable_readings UNION ALL SELECT * FROM wearable_followup)),
+times AS (
+    SELECT participant, timestamps,
+           timestamps - lag(timestamps) OVER (PARTITION BY participant ORDER BY timestamps) AS pause
+    FROM (SELECT DISTINCT participant, timestamps FROM samples)),
+numbered AS (
+    SELECT participant, timestamps,
+           sum((pause IS NULL OR pause > 60000000000)::int) OVER (PARTITION BY participant ORDER BY timestamps)::int AS session
+    FROM times),
+wanted AS (
+    SELECT participant, session, device, sensor, min(timestamps) AS t0, max(timestamps) AS t1
+    FROM numbered JOIN (SELECT DISTINCT participant, device, sensor FROM samples) USING (participant)
+    GROUP BY ALL),
+placed AS (SELECT * FROM samples JOIN numbered USING (participant, timestamps)),
+marks AS (
+    SELECT participant, session, device, sensor, timestamps AS t FROM placed WHERE usable
+    UNION ALL SELECT participant, session, device, sensor, t0 FROM wanted
+    UNION ALL SELECT participant, session, device, sensor, t1 FROM wanted),
+pauses AS (
+    SELECT participant, session, device, sensor,
+           t - lag(t) OVER (PARTITION BY participant, session, device, sensor ORDER BY t) AS pause
+    FROM marks),
+longest AS (SELECT participant, session, device, sensor, max(pause) / 1e9 AS longest_gap_s FROM pauses GROUP BY ALL)
+SELECT participant, session, device, sensor, count(p.timestamps) AS n_rows,
+       count(DISTINCT p.timestamps) FILTER (usable) AS n_usable, t1 // 60000000000 - t0 // 60000000000 + 1 AS minutes,
+       count(DISTINCT p.timestamps // 60000000000) FILTER (usable) AS covered, longest_gap_s
+FROM wanted LEFT JOIN placed p USING (participant, session, device, sensor)
+JOIN longest USING (participant, session, device, sensor)
+GROUP BY participant, session, device, sensor, t0, t1, longest_gap_s
+"""
