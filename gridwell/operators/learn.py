@@ -28,7 +28,7 @@ from pyspark.ml.classification import (DecisionTreeClassifier, LinearSVC, Logist
                                        RandomForestClassifier)
 from pyspark.ml.feature import StringIndexer, VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.regression import DecisionTreeRegressor, LinearRegression, RandomForestRegressor
+from pyspark.ml.regression import DecisionTreeRegressor, RandomForestRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -122,23 +122,6 @@ def gaussian_nb(train: DataFrame, test: DataFrame, feats: Sequence[str], label:
             .select(*test.columns, F.col("_best.label").alias("prediction"), "_best.probability"))
 
 
-# ------------------------------------------------------------- random features
-
-def random_fourier_features(feats: Sequence[str], dims: int, sigma: float, seed: int) -> list[Column]:
-    """Columns approximating an RBF kernel exp(-d^2 / (2 sigma^2)): sqrt(2/D) cos(w.x + b)."""
-    rng = np.random.default_rng(seed)
-    w = rng.normal(0.0, 1.0 / sigma, size=(dims, len(feats)))
-    b = rng.uniform(0.0, 2 * math.pi, size=dims)
-    scale = math.sqrt(2.0 / dims)
-    out = []
-    for j in range(dims):
-        z = F.lit(float(b[j]))
-        for i, f in enumerate(feats):
-            z = z + F.lit(float(w[j, i])) * F.col(f)
-        out.append((F.lit(scale) * F.cos(z)).alias(f"_rff{j}"))
-    return out
-
-
 def standardise(train: DataFrame, frames: Sequence[DataFrame], feats: Sequence[str]) -> list[DataFrame]:
     """Centre and scale ``feats`` by train means and sample deviations (0 deviation leaves 1)."""
     stats = train.agg(*[F.avg(f).alias(f"_mu{i}") for i, f in enumerate(feats)],
@@ -312,12 +295,6 @@ def random_hidden_layer(feats: Sequence[str], units: int, seed: int) -> list[Col
     return out
 
 
-def fit_linear_regression(train: DataFrame, feats: Sequence[str], target: str, reg: float = 0.0):
-    lr = LinearRegression(featuresCol="features", labelCol="_t", regParam=reg, elasticNetParam=0.0)
-    return Pipeline(stages=[features_vector(feats), lr]).fit(train.withColumn("_t", F.col(target)))
-
-
-
 # ------------------------------------------------------ random-feature readouts
 
 def random_feature_map(n_in: int, dims: int, kind: str, seed: int, sigma: float = 1.0):

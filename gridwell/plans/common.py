@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from gridwell.operators.series import with_positions
 from gridwell.sources import wearable as wb
-from gridwell.sources.catalog import study_sensors
 from gridwell.sources.tables import Tables
 
 FINE_MS = 250
@@ -52,18 +51,6 @@ class Wearable:
         return with_positions(df, ["participant"], ["step"], F.floor(F.col("step") / GRID_BLOCK_STEPS))
 
 
-class Phone:
-    """The design A tables of one folder."""
-
-    def __init__(self, spark: SparkSession, folder: str):
-        self.spark = spark
-        self.tables = Tables(spark, folder)
-
-    @cached_property
-    def study(self) -> dict[str, list[str]]:
-        return study_sensors(self.tables.sensor_catalog)
-
-
 def heart_rate_series(readings: DataFrame, drop_null: bool = False) -> DataFrame:
     """Each participant's distinct heart-rate readings, ordered by time, then value (NULL last).
 

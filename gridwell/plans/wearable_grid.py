@@ -149,14 +149,6 @@ def select_channels(spark: SparkSession, folder: str, pattern: str = "acc_", mod
     return grid.select(*keys, *pick_columns(rest, pattern, mode))
 
 
-def minmax_bounds(df: DataFrame, cols: list[str]) -> DataFrame:
-    """(channel, mn, mx) over all rows: the bounds the scaling saves for its inverse."""
-    wide = df.agg(*[F.min(c).alias(f"_lo{i}") for i, c in enumerate(cols)],
-                  *[F.max(c).alias(f"_hi{i}") for i, c in enumerate(cols)])
-    stack = ", ".join(f"'{c}', _lo{i}, _hi{i}" for i, c in enumerate(cols))
-    return wide.selectExpr(f"stack({len(cols)}, {stack}) as (channel, mn, mx)")
-
-
 def minmax_apply(df: DataFrame, bounds_wide: DataFrame, cols: list[str], lo: float = 0.0, hi: float = 1.0) -> DataFrame:
     """``(x - mn) / d * (hi - lo) + lo`` with ``d = mx - mn``, 1 when 0.
 

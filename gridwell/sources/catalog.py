@@ -48,8 +48,3 @@ def study_sensors(catalog: DataFrame) -> dict[str, list[str]]:
     """Loaded study sensors and their channel lists, by sensor name."""
     return {r["sensor"]: list(r["channels"]) for r in catalog_rows(catalog)
             if r["family"] == "study" and r["loaded"]}
-
-
-def study_prefixes(catalog: DataFrame) -> dict[str, str]:
-    return {r["sensor"]: r["grid_prefix"] for r in catalog_rows(catalog)
-            if r["family"] == "study" and r["loaded"]}

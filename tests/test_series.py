@@ -29,13 +29,7 @@ def test_rolling_blocked_equals_pandas(spark):
     rows = [("p", int(i), None if np.isnan(x) else float(x)) for i, x in enumerate(v)]
     df = spark.createDataFrame(rows, "participant string, step long, v double")
     df = with_positions(df, ["participant"], ["step"], F.floor(F.col("step") / 17))
-    import gridwell.operators.series as series
-    old = series.BLOCK_ROWS
-    series.BLOCK_ROWS = 50
-    try:
-        out = rolling(df, ["participant"], ["v"], 20).orderBy("step").toPandas()
-    finally:
-        series.BLOCK_ROWS = old
+    out = rolling(df, ["participant"], ["v"], 20, block_rows=50).orderBy("step").toPandas()
     s = pd.Series(v)
     mean = s.rolling(20, min_periods=1).mean()
     mean[:19] = np.nan
@@ -77,13 +71,7 @@ def test_pattern_flags_match_brute_force(spark):
     cols = ["la", "lb", "lc"]
     rows = [("p", i, i, *map(int, ind[i])) for i in range(n)]
     df = spark.createDataFrame(rows, "participant string, step long, pos long, la int, lb int, lc int")
-    import gridwell.operators.series as series
-    old = series.BLOCK_ROWS
-    series.BLOCK_ROWS = 16
-    try:
-        got = pattern_flags(df, ["participant"], cols, ws).orderBy("pos").toPandas()
-    finally:
-        series.BLOCK_ROWS = old
+    got = pattern_flags(df, ["participant"], cols, ws, block_rows=16).orderBy("pos").toPandas()
     names = pattern_names(cols)
     mine = got[[f"_pat_{j}" for j in range(len(names))]].to_numpy(dtype=bool)
     assert (mine == brute_patterns(ind.astype(bool), ws)).all()
