@@ -32,15 +32,19 @@ from gridwell.sources.tables import SCHEMAS
 
 BATCH = "batch_id"
 DAY_NS = 86_400_000_000_000
+BATCH_BYTES = 256 * 1024 * 1024
 
 
-def _source(spark: SparkSession, name: str, source: str, pattern: str | None, max_files: int):
+def _source(spark: SparkSession, name: str, source: str, pattern: str | None, max_files: int | None):
     """A file stream of table ``name`` from the folder ``source``.
 
     ``pattern`` names the table in that folder, be it one file or a folder of
-    files; without it all files in ``source`` belong to the table.
+    files; without it all files in ``source`` belong to the table.  A
+    micro-batch takes ``BATCH_BYTES`` bytes of files, or ``max_files`` of them: every
+    batch costs a commit of all state, however few rows it brings.
     """
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", max_files)
+    reader = spark.readStream.schema(SCHEMAS[name])
+    reader = reader.option("maxFilesPerTrigger", max_files) if max_files else reader.option("maxBytesPerTrigger", BATCH_BYTES)
     # Written as a glob, the name may stand for a file as well as a folder.
     return reader.parquet(f"{source}/[{pattern[0]}]{pattern[1:]}" if pattern else source)
 
@@ -54,7 +58,7 @@ def _run(writer, trigger_once: bool = True):
 # ------------------------------------------------------------------ ingest
 
 def ingest_phone_stream(spark: SparkSession, source: str, study: dict[str, list[str]], out: str,
-                        pattern: str | None = None, max_files: int = 1) -> None:
+                        pattern: str | None = None, max_files: int | None = None) -> None:
     """Ingest the sample files under ``source`` into ``out/clean`` and ``out/quarantine``.
 
     ``out/checkpoints`` keeps the progress of both sinks.
@@ -65,7 +69,9 @@ def ingest_phone_stream(spark: SparkSession, source: str, study: dict[str, list[
             .select("participant", "folder", F.substring_index("folder", "-", 1).alias("activity"), "sensor",
                     "time_s", clean_double("x").alias("x"), clean_double("y").alias("y"),
                     clean_double("z").alias("z"))
-            .dropDuplicates())
+            .dropDuplicates()
+            # A recording's rows go to one task, so that a batch doesn't write a file per task and participant.
+            .repartition("participant", "folder"))
     _run(good.writeStream.format("parquet").outputMode("append").partitionBy("participant")
          .option("checkpointLocation", f"{out}/checkpoints/clean").option("path", f"{out}/clean"))
     bad = tagged.where(F.col("reason").isNotNull())
@@ -96,7 +102,7 @@ def latest_per_key(spark: SparkSession, out: str, keys: list[str]) -> DataFrame:
 
 
 def resample_stream(spark: SparkSession, source: str, out: str, step_ms: int = 250,
-                    lateness: str = "30 minutes", pattern: str | None = None, max_files: int = 1) -> None:
+                    lateness: str = "30 minutes", pattern: str | None = None, max_files: int | None = None) -> None:
     raw = _source(spark, "wearable_motion", source, pattern, max_files)
     timed = raw.withColumn("event_time", F.timestamp_micros(F.expr("timestamps div 1000")))
     agg = (timed.withWatermark("event_time", lateness)
@@ -176,7 +182,7 @@ def kalman_state_fn(q: float, r: float):
 
 
 def kalman_stream(spark: SparkSession, source: str, out: str, q: float = 1.0, r: float = 16.0,
-                  hold: str = "1 day", pattern: str | None = None, max_files: int = 1) -> None:
+                  hold: str = "1 day", pattern: str | None = None, max_files: int | None = None) -> None:
     """Smooth heart rate per participant as readings arrive.
 
     Readings are held for ``hold``, so late ones are placed by their time and
